@@ -89,6 +89,10 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     - ``prev_stamp``: stamp of the preceding event, null for the first
     - ``cost``: prev_level x prev_rate x whole elapsed ms / 60000, rounded
       half away from zero to 12 decimals; 0 for the first event
+
+    An event with kind -1 (a seed) carries a merchant's opening state into
+    an incremental run: its delta is the opening level and its rate the
+    rate in force; it sorts before every event at its timestamp.
     """
     if order not in (EVENT_ORDER, ARRIVAL_ORDER):
         raise ValueError(f"order must be {EVENT_ORDER!r} or {ARRIVAL_ORDER!r}")
@@ -100,7 +104,7 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     # 1. one summary row per (merchant, slice)
     summary = ev.groupBy(_M, "_slice").agg(
         F.sum("delta").alias("_s_delta"),
-        F.max_by("rate", F.when(is_rate, position)).alias("_s_rate"),
+        F.max_by("rate", F.when(F.col("rate").isNotNull(), position)).alias("_s_rate"),
         F.max(F.when(~is_rate, F.col("timestamp"))).alias("_s_move_max"),
         F.max_by(F.struct(F.col("kind").alias("k"), F.col("timestamp").alias("t")), position).alias("_s_last"),
     )

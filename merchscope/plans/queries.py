@@ -322,3 +322,76 @@ def late_arrivals(spark: SparkSession, data_dir: str, delay: str = "10 minutes")
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_lag_quantiles(raw_logs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- batch jobs over a folder
+
+def _job_dir(spark: SparkSession, name: str) -> str:
+    from merchscope.session import run_dir
+    return run_dir(spark, name)
+
+
+def holding_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holding-cost job over the folder's logs, quarantining invalid rows."""
+    from merchscope.plans import jobs
+    return jobs.holding_cost_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "holding_cost_job"),
+                                 on_error="quarantine")
+
+
+def sliding_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.sliding_metrics_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "sliding_metrics_job"),
+                                    on_error="quarantine")
+
+
+def cumulative_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.cumulative_metrics_job(spark, jobs.LogPaths.in_dir(data_dir),
+                                       _job_dir(spark, "cumulative_metrics_job"), on_error="quarantine")
+
+
+def market_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.market_share_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "market_share_job"),
+                                 on_error="quarantine")
+
+
+def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.log_ingest_job(spark, table_path(data_dir, TOPIC_MESSAGES), _job_dir(spark, "log_ingest_job"),
+                               on_error="quarantine")
+
+
+def full_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.full_backfill_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "full_backfill_job"),
+                                  on_error="quarantine")
+
+
+def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from merchscope.plans import jobs
+    return jobs.metrics_export_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "metrics_export_job"),
+                                   on_error="quarantine")
+
+
+# The instant at which the incremental jobs split the logs by arrival time.
+SPLIT_AT = "2025-11-17T00:00:00Z"
+
+
+def split_by_arrival(lg: Logs, split_at: str) -> tuple[Logs, Logs]:
+    k = F.to_timestamp(F.lit(split_at))
+    return lg.where(F.col("ingested_at") < k), lg.where(F.col("ingested_at") >= k)
+
+
+def holding_cost_incremental(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT) -> DataFrame:
+    """Holding cost computed in two arrival slices, the second resuming from the first's saved state."""
+    from merchscope.plans import jobs
+    first, second = split_by_arrival(logs(spark, data_dir), split_at)
+    return jobs.holding_cost_incremental_job(spark, first, second, _job_dir(spark, "holding_cost_incremental"))
+
+
+def merchant_state_merge(spark: SparkSession, data_dir: str, split_at: str = SPLIT_AT) -> DataFrame:
+    """Per-merchant state built from the first arrival slice and upserted with the second."""
+    from merchscope.plans import jobs
+    first, second = split_by_arrival(logs(spark, data_dir), split_at)
+    return jobs.merchant_state_merge_job(spark, first, second, _job_dir(spark, "merchant_state_merge"))

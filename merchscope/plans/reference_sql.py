@@ -379,3 +379,63 @@ BY_QUERY = {
     "dedupe_message_log": DEDUPE_MESSAGE_LOG,
     "drop_replayed_sales": DROP_REPLAYED_SALES,
 }
+
+
+def _tagged(parts: dict[str, tuple[str, str, str]]) -> str:
+    """Union of several outputs' SQL tagged by output name: (output, merchant_id, <value>, timestamp)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output, merchant_id, CAST({col} AS {typ}) AS {alias}, \"timestamp\" FROM ({sql})"
+        for name, (sql, col, typ, alias) in ((n, (*v[:3], v[3] if len(v) > 3 else "value"))
+                                             for n, v in parts.items()))
+
+
+SLIDING_METRICS_JOB = _tagged({
+    "profitPerMinute": (PROFIT_PER_MINUTE, "profit", "DECIMAL(38,12)"),
+    "profitPerHour": (PROFIT_PER_HOUR, "profit", "DECIMAL(38,12)"),
+    "revenuePerMinute": (REVENUE_PER_MINUTE, "revenue", "DECIMAL(38,12)"),
+    "revenuePerHour": (REVENUE_PER_HOUR, "revenue", "DECIMAL(38,12)"),
+})
+
+CUMULATIVE_METRICS_JOB = _tagged({
+    "cumulativeRevenue": (CUMULATIVE_REVENUE, "revenue", "DECIMAL(38,12)"),
+    "profit": (CUMULATIVE_PROFIT, "profit", "DECIMAL(38,12)"),
+})
+
+MARKET_SHARE_JOB = _tagged({
+    "cumulativeAmountBasedMarketshare": (AMOUNT_SHARE_MINUTELY, "marketshare", "DOUBLE", "marketshare"),
+    "cumulativeAmountBasedMarketshareHourly": (AMOUNT_SHARE_HOURLY, "marketshare", "DOUBLE", "marketshare"),
+    "cumulativeAmountBasedMarketshareDaily": (AMOUNT_SHARE_DAILY, "marketshare", "DOUBLE", "marketshare"),
+    "cumulativeRevenueBasedMarketshare": (REVENUE_SHARE_MINUTELY, "marketshare", "DOUBLE", "marketshare"),
+    "cumulativeRevenueBasedMarketshareHourly": (REVENUE_SHARE_HOURLY, "marketshare", "DOUBLE", "marketshare"),
+    "cumulativeRevenueBasedMarketshareDaily": (REVENUE_SHARE_DAILY, "marketshare", "DOUBLE", "marketshare"),
+})
+
+MERCHANT_STATE = f"""{WITH_COSTS},
+per AS (
+  SELECT merchant_id, CAST(sum(delta) AS BIGINT) AS level, max(ts) AS last_event FROM events GROUP BY 1
+),
+last_rate AS (
+  SELECT merchant_id, CAST(arg_max(rate, (epoch_us("timestamp"), seq)) AS DECIMAL(18,6)) AS rate
+  FROM valid_rates GROUP BY 1
+),
+money AS (
+  SELECT merchant_id, sum(rev) AS revenue, sum(bill) AS bills FROM (
+    SELECT merchant_id, price * amount AS rev, CAST(0 AS DECIMAL(18,6)) AS bill FROM ok_sales
+    UNION ALL SELECT merchant_id, 0, billing_amount FROM valid_orders) GROUP BY 1
+),
+hc AS (SELECT merchant_id, sum(cost) AS hc FROM costs GROUP BY 1)
+SELECT p.merchant_id, p.level, r.rate, p.last_event,
+  CAST(coalesce(m.revenue, 0) AS DECIMAL(38,6)) AS revenue,
+  CAST(CAST(coalesce(m.revenue, 0) AS DECIMAL(38,12)) - CAST(coalesce(m.bills, 0) AS DECIMAL(38,12)) - h.hc
+       AS DECIMAL(38,12)) AS profit
+FROM per p LEFT JOIN last_rate r USING (merchant_id) LEFT JOIN money m USING (merchant_id)
+  LEFT JOIN hc h USING (merchant_id)"""
+
+BY_QUERY.update({
+    "holding_cost_job": HOLDING_COST,
+    "holding_cost_incremental": HOLDING_COST,
+    "sliding_metrics_job": SLIDING_METRICS_JOB,
+    "cumulative_metrics_job": CUMULATIVE_METRICS_JOB,
+    "market_share_job": MARKET_SHARE_JOB,
+    "merchant_state_merge": MERCHANT_STATE,
+})

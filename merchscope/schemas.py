@@ -70,6 +70,8 @@ def payload_columns(schema: T.StructType) -> list[str]:
 # Event kinds of the per-merchant timeline, in the order they apply when
 # they share a timestamp: a rate change first, then a restock, then a sale.
 KIND_RATE, KIND_ORDER, KIND_SALE = 0, 1, 2
+# Opening state carried into an incremental run; sorts before any event at its time.
+KIND_SEED = -1
 KIND_NAMES = {KIND_RATE: "rate", KIND_ORDER: "order", KIND_SALE: "sale"}
 
 # Published record types (the columns of each output topic).

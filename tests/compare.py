@@ -56,3 +56,25 @@ def diff(a: Counter, b: Counter, limit: int = 5):
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return only_a, only_b
+
+
+def _select(columns, types):
+    out = []
+    for c in columns:
+        q = f'"{c}"'
+        out.append(f"round({q}, 10) AS {q}" if types.get(c) in ("DOUBLE", "FLOAT") else q)
+    return ", ".join(out)
+
+
+def mismatches(df, con, sql: str, scratch: str) -> tuple[int, int]:
+    """Rows only in the Spark result and rows only in the SQL result (bag semantics, in DuckDB)."""
+    path = os.path.join(scratch, "result")
+    df.write.mode("overwrite").parquet(path)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    types = {r[0]: r[1] for r in con.sql("DESCRIBE got").fetchall()}
+    cols = _select(df.columns, types)
+    want = f"SELECT {cols} FROM ({sql})"
+    have = f"SELECT {cols} FROM got"
+    a = con.sql(f"SELECT count(*) FROM ({have} EXCEPT ALL {want})").fetchall()[0][0]
+    b = con.sql(f"SELECT count(*) FROM ({want} EXCEPT ALL {have})").fetchall()[0][0]
+    return a, b
