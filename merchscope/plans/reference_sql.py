@@ -439,3 +439,31 @@ BY_QUERY.update({
     "market_share_job": MARKET_SHARE_JOB,
     "merchant_state_merge": MERCHANT_STATE,
 })
+
+
+def _settled(sql: str, op: str, logs: tuple[str, ...], delay_hours: int = 48) -> str:
+    """Rows of ``sql`` a stream with the given watermark delay has settled after draining the logs.
+
+    C = largest timestamp of the input - delay; holding-cost rows settle
+    when strictly before C, window ends and ticks when at or before C.
+    """
+    latest = " UNION ALL ".join(f'SELECT max("timestamp") AS t FROM {log}' for log in logs)
+    return (f'SELECT * FROM ({sql}) WHERE "timestamp" {op} '
+            f"(SELECT max(t) - INTERVAL {delay_hours} HOUR FROM ({latest}))")
+
+
+_THREE = ("sale_log", "restock_log", "rate_log")
+
+BY_QUERY.update({
+    "stream_holding_cost_job": _settled(HOLDING_COST, "<", _THREE),
+    "stream_holding_cost": _settled(HOLDING_COST, "<", _THREE),
+    "stream_inventory_level": _settled(INVENTORY_LEVEL, "<", ("sale_log", "restock_log")),
+    "stream_sliding_metrics_job": _settled(SLIDING_METRICS_JOB, "<=", _THREE),
+    "stream_sliding_profit": _settled(PROFIT_PER_MINUTE, "<=", _THREE),
+    "stream_sliding_revenue": _settled(REVENUE_PER_MINUTE, "<=", ("sale_log",)),
+    "stream_cumulative_metrics_job": _settled(CUMULATIVE_METRICS_JOB, "<=", _THREE),
+    "stream_cumulative_profit": _settled(CUMULATIVE_PROFIT, "<=", _THREE),
+    "stream_cumulative_revenue": _settled(CUMULATIVE_REVENUE, "<=", ("sale_log",)),
+    "stream_market_share_job": _settled(MARKET_SHARE_JOB, "<=", ("sale_log",)),
+    "stream_market_share": _settled(REVENUE_SHARE_HOURLY, "<=", ("sale_log",)),
+})
