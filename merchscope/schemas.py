@@ -12,7 +12,7 @@ COST = T.DecimalType(28, 12)
 REVENUE = T.DecimalType(38, 6)
 PROFIT_SUM = T.DecimalType(38, 12)
 
-SALE_LOG = T.StructType([
+SALE_LOG_SCHEMA = T.StructType([
     T.StructField("offer_id", T.LongType()),
     T.StructField("merchant_id", T.StringType()),
     T.StructField("amount", T.IntegerType()),
@@ -23,7 +23,7 @@ SALE_LOG = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
-RESTOCK_LOG = T.StructType([
+RESTOCK_LOG_SCHEMA = T.StructType([
     T.StructField("billing_amount", MONEY),
     T.StructField("product_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -35,7 +35,7 @@ RESTOCK_LOG = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
-RATE_LOG = T.StructType([
+RATE_LOG_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.StringType()),
     T.StructField("rate", MONEY),
     T.StructField("timestamp", T.TimestampType()),
@@ -43,7 +43,7 @@ RATE_LOG = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
-TOPIC_MESSAGES = T.StructType([
+TOPIC_MESSAGES_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
@@ -52,10 +52,10 @@ TOPIC_MESSAGES = T.StructType([
 ])
 
 LOG_SCHEMAS = {
-    "sale_log": SALE_LOG,
-    "restock_log": RESTOCK_LOG,
-    "rate_log": RATE_LOG,
-    "topic_messages": TOPIC_MESSAGES,
+    "sale_log": SALE_LOG_SCHEMA,
+    "restock_log": RESTOCK_LOG_SCHEMA,
+    "rate_log": RATE_LOG_SCHEMA,
+    "topic_messages": TOPIC_MESSAGES_SCHEMA,
 }
 
 # Columns that carry bookkeeping rather than payload; a null anywhere else

@@ -7,7 +7,7 @@ tests.
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from merchscope.schemas import RATE_LOG, RESTOCK_LOG, SALE_LOG
+from merchscope.schemas import RATE_LOG_SCHEMA, RESTOCK_LOG_SCHEMA, SALE_LOG_SCHEMA
 from merchscope.sources.logs import Logs
 
 T0 = datetime(2024, 1, 1)  # naive UTC: the test session runs in UTC
@@ -43,10 +43,10 @@ def small_market(spark) -> Logs:
     orders = [order("A", 5, 10, 45, unit=4, seq=1), order("B", 10, 5, 30, seq=2), order("C", 50, 2, 6, seq=3)]
     rates = [rate("A", 0, 0.6, seq=1), rate("A", 90, 1.2, seq=2), rate("B", 100, 0.3, seq=3),
              rate("B", 130, 0.6, seq=4)]
-    return Logs(spark.createDataFrame(sales, SALE_LOG), spark.createDataFrame(orders, RESTOCK_LOG),
-                spark.createDataFrame(rates, RATE_LOG))
+    return Logs(spark.createDataFrame(sales, SALE_LOG_SCHEMA), spark.createDataFrame(orders, RESTOCK_LOG_SCHEMA),
+                spark.createDataFrame(rates, RATE_LOG_SCHEMA))
 
 
 def logs_of(spark, sales=(), orders=(), rates=()) -> Logs:
-    return Logs(spark.createDataFrame(list(sales), SALE_LOG), spark.createDataFrame(list(orders), RESTOCK_LOG),
-                spark.createDataFrame(list(rates), RATE_LOG))
+    return Logs(spark.createDataFrame(list(sales), SALE_LOG_SCHEMA), spark.createDataFrame(list(orders), RESTOCK_LOG_SCHEMA),
+                spark.createDataFrame(list(rates), RATE_LOG_SCHEMA))
