@@ -203,11 +203,6 @@ def market_share_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_erro
 
 # ------------------------------------------------------------------ message log ingestion
 
-_TYPED_COLUMNS = {
-    "offer_id": "id", "merchant_id": "string", "amount": "int", "price": "money", "http_code": "int",
-    "timestamp": "timestamp", "billing_amount": "money", "product_id": "id", "name": "string",
-    "unit_price": "money", "quantity": "int", "rate": "money", "cost": "cost",
-}
 INGEST_TABLES = {"buyOffer": "sales", "producer": "orders", "holding_cost_rate": "rates",
                  "holding_cost": "holding_costs"}
 
@@ -222,10 +217,8 @@ def log_ingest_job(spark: SparkSession, messages_path: str, out_dir: str, on_err
     prepare(spark)
     messages = read_log(spark, messages_path, TOPIC_MESSAGES)
     classified = msg.classify(messages)
-    v = F.col("_v")
-    typed = [msg._typed(msg._member(v, name), kind).alias(name) for name, kind in _TYPED_COLUMNS.items()]
-    staged = _write(classified.select("topic", "kafka_partition", "kafka_offset", "value", "reason", *typed),
-                    os.path.join(out_dir, "_staged"))
+    staged = _write(classified.select("topic", "kafka_partition", "kafka_offset", "value", "reason",
+                                      *msg.typed_columns()), os.path.join(out_dir, "_staged"))
     counts = staged.groupBy("topic").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("valid"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).cast("long").alias("invalid"))

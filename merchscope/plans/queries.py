@@ -18,6 +18,7 @@ from merchscope.operators import ledger, reports, stock
 from merchscope.operators.share import market_share
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
 from merchscope.schemas import PROFIT_SUM, REVENUE
+from merchscope.session import prepare
 from merchscope.sources import messages as msg
 from merchscope.sources.logs import (
     RATE_LOG,
@@ -36,6 +37,8 @@ def logs(spark: SparkSession, data_dir: str) -> Logs:
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw message log of ``data_dir``; prepares the session for decoding it."""
+    prepare(spark)
     return read_log(spark, table_path(data_dir, TOPIC_MESSAGES), TOPIC_MESSAGES)
 
 

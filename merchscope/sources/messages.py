@@ -96,94 +96,133 @@ def _json_type(m: Column) -> Column:
     return F.schema_of_variant(m)
 
 
-def event_time(member: Column) -> Column:
-    """Timestamp of a JSON member under the accepted forms; null otherwise."""
-    t = _json_type(member)
-    s = F.try_variant_get(member, "$", "string")
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
+
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(s, _TS_PATTERN, i)
+def event_time(member: Column, json_type: Column | None = None) -> Column:
+    """Timestamp of a JSON member under the accepted forms; null otherwise.
 
-    fraction = F.rpad(F.substring(g(5), 1, 6), 6, "0")
-    offset = F.when(g(6) == "Z", F.lit("+00:00")).otherwise(g(6))
-    seconds = F.when(g(4) == "", F.lit("00")).otherwise(g(4))
-    normal = F.concat(g(1), F.lit("T"), g(2), F.lit(":"), g(3), F.lit(":"), seconds, F.lit("."), fraction, offset)
-    from_string = F.when(s.rlike(_TS_PATTERN),
-                         F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    A string is checked against the accepted shape once and parsed once
+    (the region suffix removed, sub-microsecond digits truncated); an
+    integer is epoch seconds.
+    """
+    t = _json_type(member) if json_type is None else json_type
+    s = F.try_variant_get(member, "$", "string")
+    from_string = F.when(s.rlike(_TS_PATTERN), F.try_to_timestamp(F.regexp_replace(s, r"\[[^\]]+\]$", ""),
+                                                                   F.lit(_TS_FORMAT)))
     epoch = F.try_variant_get(member, "$", "bigint")
     from_epoch = F.when(epoch.between(*_EPOCH_SECONDS_RANGE), F.timestamp_seconds(epoch))
-    return (F.when(t == "STRING", from_string).when(t == "BIGINT", from_epoch))
+    return F.when(t == "STRING", from_string).when(t == "BIGINT", from_epoch)
+
+
+def _kinds(topics: dict[str, list[tuple[str, str]]]) -> dict[str, str]:
+    kinds: dict[str, str] = {}
+    for fields in topics.values():
+        for name, kind in fields:
+            if kinds.setdefault(name, kind) != kind:
+                raise ValueError(f"field {name} has two kinds")
+    return kinds
+
+
+def _with_fields(rows: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Parse ``value`` once and add, per declared field, its member, JSON type and typed value.
+
+    Each step is its own projection so every member is extracted, typed and
+    (for timestamps) parsed once per row, and the generated code stays small.
+    """
+    d = rows.withColumn("_v", parse_value(F.col("value")))
+    d = d.select("*", F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+                 *[_member(F.col("_v"), n).alias(f"_m_{n}") for n in kinds])
+    d = d.select("*", *[_json_type(F.col(f"_m_{n}")).alias(f"_t_{n}") for n in kinds])
+    typed = []
+    for n, kind in kinds.items():
+        m, t = F.col(f"_m_{n}"), F.col(f"_t_{n}")
+        if kind == "timestamp":
+            x = event_time(m, t)
+        elif kind == "string":
+            x = F.when(t == "STRING", F.try_variant_get(m, "$", "string"))
+        elif kind == "int":
+            x = F.try_variant_get(m, "$", "bigint")
+        else:
+            x = F.try_variant_get(m, "$", _SQL_TYPES[kind])
+        typed.append(x.alias(f"_x_{n}"))
+    return d.select("*", *typed)
 
 
-def _well_typed(member: Column, kind: str) -> Column:
-    t = _json_type(member)
+def _well_typed(name: str, kind: str) -> Column:
+    t, x = F.col(f"_t_{name}"), F.col(f"_x_{name}")
     if kind == "string":
         return t == "STRING"
     if kind in ("money", "cost", "revenue", "profit", "double"):
-        is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-        return is_number & F.try_variant_get(member, "$", _SQL_TYPES[kind]).isNotNull()
+        return ((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")) & x.isNotNull()
     if kind in ("id", "long"):
         return t == "BIGINT"
     if kind == "int":
-        return (t == "BIGINT") & F.try_variant_get(member, "$", "bigint").between(*_INT32)
+        return (t == "BIGINT") & x.between(*_INT32)
     if kind == "timestamp":
         return F.lit(True)
     raise ValueError(kind)
 
 
-def _typed(member: Column, kind: str) -> Column:
-    if kind == "timestamp":
-        return event_time(member)
-    return F.try_variant_get(member, "$", _SQL_TYPES[kind])
-
-
-def reason_for(v: Column, fields: list[tuple[str, str]]) -> Column:
-    """Why a parsed message is not a valid record with ``fields`` (null when it is valid)."""
-    members = {name: _member(v, name) for name, _ in fields}
-    present = F.lit(True)
-    typed = F.lit(True)
+def _reason(fields: list[tuple[str, str]]) -> Column:
+    """Why a message (after :func:`_with_fields`) is not a valid record with ``fields``; null if valid."""
+    present, typed, ts_ok = F.lit(True), F.lit(True), F.lit(True)
     for name, kind in fields:
-        m = members[name]
+        m = F.col(f"_m_{name}")
         present = present & m.isNotNull() & ~F.is_variant_null(m)
-        typed = typed & _well_typed(m, kind)
-    ts_ok = F.lit(True)
-    for name, kind in fields:
+        typed = typed & _well_typed(name, kind)
         if kind == "timestamp":
-            ts_ok = ts_ok & event_time(members[name]).isNotNull()
-    is_object = F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
-    return (F.when(~is_object, F.lit("not_json"))
+            ts_ok = ts_ok & F.col(f"_x_{name}").isNotNull()
+    return (F.when(~F.col("_obj"), F.lit("not_json"))
             .when(~present, F.lit("missing_field"))
             .when(~typed, F.lit("bad_type"))
             .when(~ts_ok, F.lit("bad_timestamp")))
 
 
-def decode_fields(v: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    return [_typed(_member(v, name), kind).alias(name) for name, kind in fields]
+def _value(name: str, kind: str) -> Column:
+    x = F.col(f"_x_{name}")
+    return (x.cast("int") if kind == "int" else x).alias(name)
 
 
 def classify(messages: DataFrame, topics: dict[str, list[tuple[str, str]]] = INPUT_TOPICS) -> DataFrame:
-    """Messages of the given topics with their parsed ``_v`` and ``reason`` (null when valid)."""
-    rows = messages.where(F.col("topic").isin(list(topics)))
-    v = parse_value(F.col("value"))
+    """Messages of the given topics with every declared field typed (``_x_<field>``) and ``reason``."""
+    kinds = _kinds(topics)
+    d = _with_fields(messages.where(F.col("topic").isin(list(topics))), kinds)
     reason = None
     for topic, fields in topics.items():
-        r = reason_for(F.col("_v"), fields)
+        r = _reason(fields)
         reason = F.when(F.col("topic") == topic, r) if reason is None else reason.when(F.col("topic") == topic, r)
-    return rows.withColumn("_v", v).withColumn("reason", reason)
+    return d.withColumn("reason", reason)
+
+
+def typed_columns(topics: dict[str, list[tuple[str, str]]] = INPUT_TOPICS) -> list[Column]:
+    """The typed value of every declared field of ``topics`` from a :func:`classify` result."""
+    return [_value(name, kind) for name, kind in _kinds(topics).items()]
+
+
+def _rows_where(condition: Column, *columns: Column) -> Column:
+    """Generator emitting ``columns`` once for rows meeting ``condition`` and nothing otherwise.
+
+    Used instead of a filter on the validity reason: the optimizer pushes a
+    filter below the projections that compute the reason once per field and
+    re-inlines the whole expression there; a generator keeps it computed once.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))
 
 
 def quarantine(messages: DataFrame, topics: dict[str, list[tuple[str, str]]] = INPUT_TOPICS) -> DataFrame:
     """Every message of the known topics that cannot be decoded, with the reason."""
-    return classify(messages, topics).where(F.col("reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "value", "reason")
+    c = classify(messages, topics)
+    return c.select(_rows_where(F.col("reason").isNotNull(), F.col("topic"), F.col("kafka_partition"),
+                                F.col("kafka_offset"), F.col("value"), F.col("reason")))
 
 
 def decode_topic(messages: DataFrame, topic: str, fields: list[tuple[str, str]] | None = None) -> DataFrame:
     """Valid messages of one topic as typed rows, plus kafka_partition and kafka_offset."""
     fields = fields or INPUT_TOPICS[topic]
-    rows = messages.where(F.col("topic") == topic).withColumn("_v", parse_value(F.col("value")))
-    return rows.where(reason_for(F.col("_v"), fields).isNull()).select(
-        *decode_fields(F.col("_v"), fields), "kafka_partition", "kafka_offset")
+    d = _with_fields(messages.where(F.col("topic") == topic), dict(fields))
+    return d.select(_rows_where(_reason(fields).isNull(), *[_value(name, kind) for name, kind in fields],
+                                F.col("kafka_partition"), F.col("kafka_offset")))
 
 
 def ingest_sales(messages: DataFrame) -> DataFrame:
@@ -209,11 +248,10 @@ def ingest_metrics(messages: DataFrame, topics: dict[str, str] = METRIC_TOPICS)
 
 def parse_event_times(messages: DataFrame) -> DataFrame:
     """Event time of every message that is a JSON object with a ``timestamp`` member (null if unreadable)."""
-    v = parse_value(F.col("value"))
-    rows = messages.select("topic", "kafka_partition", "kafka_offset", v.alias("_v"))
-    ts = _member(F.col("_v"), "timestamp")
-    return rows.where(ts.isNotNull()).select("topic", "kafka_partition", "kafka_offset",
-                                            event_time(ts).alias("event_time"))
+    rows = messages.select("topic", "kafka_partition", "kafka_offset", parse_value(F.col("value")).alias("_v"))
+    rows = rows.select("topic", "kafka_partition", "kafka_offset", _member(F.col("_v"), "timestamp").alias("_ts"))
+    return rows.where(F.col("_ts").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", event_time(F.col("_ts")).alias("event_time"))
 
 
 def _json_number(c: Column) -> Column:
