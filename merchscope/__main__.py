@@ -48,7 +48,7 @@ def main(argv=None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--on-error", default="fail", choices=["fail", "quarantine", "ignore"])
     p.add_argument("--order", default="event", choices=["event", "arrival"])
-    p.add_argument("--slice", default="1 hour", help="time slice of the per-merchant timeline")
+    p.add_argument("--slice", default="10 seconds", help="time slice of the per-merchant timeline")
     p.add_argument("--minute-size", default="1 minute")
     p.add_argument("--minute-slide", default="10 seconds")
     p.add_argument("--hour-size", default="1 hour")

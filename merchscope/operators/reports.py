@@ -92,7 +92,7 @@ def ledger_balance_check(sales: DataFrame, orders: DataFrame, costs: DataFrame,
         (F.col("profit").cast(d) - F.coalesce(expected, F.lit(0).cast(d))).cast(PROFIT_SUM).alias("residual"))
 
 
-def late_rows(log: DataFrame, name: str, delay: str = "10 minutes", slice_width: str = "1 minute") -> DataFrame:
+def late_rows(log: DataFrame, name: str, delay: str = "10 minutes", slice_width: str = "1 second") -> DataFrame:
     """Rows a stream with watermark delay ``delay`` would drop as too late.
 
     Rows are taken in arrival order (ingested_at, seq); a row's watermark is
