@@ -89,6 +89,8 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     - ``prev_stamp``: stamp of the preceding event, null for the first
     - ``cost``: prev_level x prev_rate x whole elapsed ms / 60000, rounded
       half away from zero to 12 decimals; 0 for the first event
+    - ``step``: the event's place in its slice, which orders exact copies
+      (equal timestamp, kind and seq) the way their running values were taken
 
     An event with kind -1 (a seed) carries a merchant's opening state into
     an incremental run: its delta is the opening level and its rate the
@@ -141,13 +143,14 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
                    F.lit(0).cast(MONEY)).alias("prev_rate"),
         stamp.alias("stamp"),
     )
-    step = step.withColumn("prev_stamp", F.coalesce(F.lag("stamp").over(w), F.col("_open_stamp")))
+    step = step.withColumn("prev_stamp", F.coalesce(F.lag("stamp").over(w), F.col("_open_stamp"))) \
+        .withColumn("step", F.row_number().over(w))
     millis = elapsed_millis(micros("stamp"), micros("prev_stamp"))
     return step.select(
         *[c for c in events.columns],
         "prev_level",
         (F.col("prev_level") + F.col("delta")).alias("level"),
-        "prev_rate", "stamp", "prev_stamp",
+        "prev_rate", "stamp", "prev_stamp", "step",
         F.when(F.col("prev_stamp").isNull(), F.lit(0).cast("decimal(28,12)"))
         .otherwise(storage_cost(F.col("prev_level"), F.col("prev_rate"), millis)).alias("cost"),
     )

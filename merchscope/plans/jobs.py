@@ -302,6 +302,11 @@ def _position(prefix: str = "") -> F.Column:
     return F.struct(F.col(prefix + "timestamp"), F.col(prefix + "kind"), F.col(prefix + "seq"))
 
 
+def _last_position() -> F.Column:
+    """Order of timeline rows, exact copies included (by their step in the timeline)."""
+    return F.struct(F.col("timestamp"), F.col("kind"), F.col("seq"), F.col("step"))
+
+
 def incremental_holding_cost(spark: SparkSession, new_logs: Logs, state_in: str | None, state_out: str,
                              slice_width: str = DEFAULT_SLICE) -> DataFrame:
     """Fold a new slice of the logs into a saved timeline state and return the updated state.
@@ -324,15 +329,17 @@ def incremental_holding_cost(spark: SparkSession, new_logs: Logs, state_in: str
             "_affected", F.col("_from").isNotNull() & (_position() >= F.col("_from")))
         kept = tagged.where(~F.col("_affected")).drop("_from", "_affected")
         seeds = (tagged.where(F.col("_from").isNotNull() & ~F.col("_affected"))
-                 .groupBy(_M).agg(F.max_by(F.struct("timestamp", "level", "rate_after"), _position()).alias("_s"))
+                 .groupBy(_M).agg(F.max_by(F.struct("timestamp", "level", "rate_after"), _last_position())
+                                  .alias("_s"))
                  .select(_M, F.col("_s.timestamp").alias("timestamp"), F.lit(KIND_SEED).alias("kind"),
                          F.lit(None).cast("long").alias("seq"), F.col("_s.level").alias("delta"),
                          F.col("_s.rate_after").cast(MONEY).alias("rate")))
         redo = tagged.where(F.col("_affected")).select(*new.columns)
+        kept = kept.select(_M, "timestamp", "kind", "seq", "delta", "rate", "level", "step", "rate_after", "cost")
         recomputed = merchant_timeline(seeds.unionByName(redo).unionByName(new), EVENT_ORDER, slice_width).where(
             F.col("kind") != KIND_SEED)
     recomputed = recomputed.select(
-        _M, "timestamp", "kind", "seq", "delta", "rate", "level",
+        _M, "timestamp", "kind", "seq", "delta", "rate", "level", "step",
         F.coalesce(F.col("rate"), F.col("prev_rate")).alias("rate_after"), F.col("cost").cast(COST).alias("cost"))
     state = recomputed if kept is None else kept.unionByName(recomputed)
     return _write(state, state_out)
