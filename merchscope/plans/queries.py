@@ -55,18 +55,22 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'buyOffer' messages decoded into typed sale rows with their partition and offset."""
     return msg.ingest_sales(topic_messages(spark, data_dir))
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'producer' messages decoded into typed restock-order rows with their partition and offset."""
     return msg.ingest_orders(topic_messages(spark, data_dir))
 
 
 def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'holding_cost_rate' messages decoded into typed rate-change rows."""
     return msg.ingest_rates(topic_messages(spark, data_dir))
 
 
 def ingest_holding_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 'holding_cost' messages decoded into typed holding-cost rows (cost at 12 decimals)."""
     return msg.ingest_holding_costs(topic_messages(spark, data_dir))
 
 
@@ -99,61 +103,75 @@ def export_ingest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log with replayed copies removed: one row per topic, partition and offset."""
     return reports.dedupe_messages(topic_messages(spark, data_dir))
 
 
 def drop_replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale log with verbatim replays removed: one row per arrival sequence number."""
     return reports.drop_replayed(read_log(spark, table_path(data_dir, SALE_LOG), SALE_LOG))
 
 
 # ---------------------------------------------------------------- ledger and stock
 
 def successful_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales the marketplace accepted (http_code exactly 200), every copy kept."""
     return ledger.successful_sales(logs(spark, data_dir).sales)
 
 
 def sale_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One revenue entry per successful sale: units x unit price, exact."""
     return ledger.sale_revenue(logs(spark, data_dir).sales)
 
 
 def profit_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger credits: the revenue of each successful sale."""
     return ledger.profit_from_sales(logs(spark, data_dir).sales)
 
 
 def profit_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger debits: the whole bill of each valid restock order."""
     return ledger.profit_from_orders(logs(spark, data_dir).orders)
 
 
 def holding_costs_of(lg: Logs) -> DataFrame:
+    """Holding-cost rows of already-validated logs."""
     return inv.holding_cost(lg.sales, lg.orders, lg.rates)
 
 
 def profit_from_holding_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger debits: each holding-cost increment, zero-cost rows included."""
     return ledger.profit_from_holding_costs(holding_costs_of(logs(spark, data_dir)))
 
 
 def profit_ledger_of(lg: Logs) -> DataFrame:
+    """The cash-flow ledger of already-validated logs."""
     return ledger.profit_ledger(lg.sales, lg.orders, holding_costs_of(lg))
 
 
 def profit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant cash-flow ledger: sale credits, order debits and holding-cost debits, tagged by source."""
     return profit_ledger_of(logs(spark, data_dir))
 
 
 def stock_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One positive stock movement per valid restock order."""
     return stock.stock_inflow(logs(spark, data_dir).orders)
 
 
 def stock_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One negative stock movement per successful sale."""
     return stock.stock_outflow(logs(spark, data_dir).sales)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stock movements: order inflows and sale outflows, tagged by kind."""
     lg = logs(spark, data_dir)
     return stock.stock_movements(lg.sales, lg.orders)
 
 
 def share_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share weights: units of successful sales and of restock orders, tagged by source."""
     lg = logs(spark, data_dir)
     return ledger.share_inputs(lg.sales, lg.orders)
 
@@ -161,161 +179,196 @@ def share_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- inventory and holding cost
 
 def inventory_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running stock level of each merchant after every restock order and successful sale."""
     lg = logs(spark, data_dir)
     return inv.inventory_level(lg.sales, lg.orders)
 
 
 def inventory_rate_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rate change, order and successful sale: the level, rate and time in force just before it."""
     lg = logs(spark, data_dir)
     return inv.inventory_rate_asof(lg.sales, lg.orders, lg.rates)
 
 
 def holding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding cost booked at every event: previous stock x previous rate x elapsed minutes."""
     return holding_costs_of(logs(spark, data_dir))
 
 
 def holding_cost_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding cost and level replayed in arrival order, as a system that never reorders computes them."""
     lg = logs(spark, data_dir)
     return inv.holding_cost_arrival_order(lg.sales, lg.orders, lg.rates)
 
 
 def closing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final stock level of each merchant and the time of its last movement."""
     lg = logs(spark, data_dir)
     return inv.closing_inventory(lg.sales, lg.orders)
 
 
 def inventory_snapshots_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock level of every merchant at each whole hour, idle hours included."""
     lg = logs(spark, data_dir)
     return inv.inventory_snapshots(lg.sales, lg.orders, every="1 hour")
 
 
 def rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage-rate history as validity intervals; the last one stays open."""
     return inv.rate_intervals(logs(spark, data_dir).rates)
 
 
 # ---------------------------------------------------------------- windows
 
 def revenue_rows(lg: Logs) -> DataFrame:
+    """Revenue rows (one per successful sale) of already-validated logs."""
     return ledger.sale_revenue(lg.sales)
 
 
 def windowed_revenue(lg: Logs, size: str, slide: str) -> DataFrame:
+    """Revenue summed per merchant over sliding windows of ``size`` every ``slide``."""
     out = sliding_sum(revenue_rows(lg), "revenue", size, slide)
     return out.select("merchant_id", F.col("revenue").cast(REVENUE).alias("revenue"), "timestamp")
 
 
 def windowed_profit(lg: Logs, size: str, slide: str) -> DataFrame:
+    """Cash-flow profit summed per merchant over sliding windows of ``size`` every ``slide``."""
     out = sliding_sum(profit_ledger_of(lg), "profit", size, slide)
     return out.select("merchant_id", F.col("profit").cast(PROFIT_SUM).alias("profit"), "timestamp")
 
 
 def profit_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per merchant over one-minute windows every 10 seconds."""
     return windowed_profit(logs(spark, data_dir), "1 minute", "10 seconds")
 
 
 def profit_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per merchant over one-hour windows every minute."""
     return windowed_profit(logs(spark, data_dir), "1 hour", "1 minute")
 
 
 def profit_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per merchant per UTC day."""
     return windowed_profit(logs(spark, data_dir), "1 day", "1 day")
 
 
 def revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per merchant over one-minute windows every 10 seconds."""
     return windowed_revenue(logs(spark, data_dir), "1 minute", "10 seconds")
 
 
 def revenue_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per merchant over one-hour windows every minute."""
     return windowed_revenue(logs(spark, data_dir), "1 hour", "1 minute")
 
 
 def revenue_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per merchant per UTC day."""
     return windowed_revenue(logs(spark, data_dir), "1 day", "1 day")
 
 
 def cumulative_revenue_of(lg: Logs, every: str = "1 minute") -> DataFrame:
+    """All-time revenue per merchant at every tick of already-validated logs."""
     out = cumulative_snapshots(revenue_rows(lg), "revenue", every)
     return out.select("merchant_id", F.col("revenue").cast(REVENUE).alias("revenue"), "timestamp")
 
 
 def cumulative_profit_of(lg: Logs, every: str = "1 minute") -> DataFrame:
+    """All-time profit per merchant at every tick of already-validated logs."""
     out = cumulative_snapshots(profit_ledger_of(lg), "profit", every)
     return out.select("merchant_id", F.col("profit").cast(PROFIT_SUM).alias("profit"), "timestamp")
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time revenue of every merchant at every whole minute, idle merchants repeated."""
     return cumulative_revenue_of(logs(spark, data_dir))
 
 
 def cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time cash-flow profit of every merchant at every whole minute, idle merchants repeated."""
     return cumulative_profit_of(logs(spark, data_dir))
 
 
 # ---------------------------------------------------------------- market share
 
 def amount_share_of(lg: Logs, every: str) -> DataFrame:
+    """Share of units sold per merchant at every tick of ``every``."""
     return market_share(ledger.successful_sales(lg.sales), F.col("amount").cast("long"), every)
 
 
 def revenue_share_of(lg: Logs, every: str) -> DataFrame:
+    """Share of revenue per merchant at every tick of ``every``."""
     return market_share(ledger.successful_sales(lg.sales), (F.col("amount") * F.col("price")).cast(REVENUE), every)
 
 
 def amount_share_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of units sold, every minute."""
     return amount_share_of(logs(spark, data_dir), "1 minute")
 
 
 def amount_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of units sold, every hour."""
     return amount_share_of(logs(spark, data_dir), "1 hour")
 
 
 def amount_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of units sold, every day."""
     return amount_share_of(logs(spark, data_dir), "1 day")
 
 
 def revenue_share_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of revenue, every minute."""
     return revenue_share_of(logs(spark, data_dir), "1 minute")
 
 
 def revenue_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of revenue, every hour."""
     return revenue_share_of(logs(spark, data_dir), "1 hour")
 
 
 def revenue_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of revenue, every day."""
     return revenue_share_of(logs(spark, data_dir), "1 day")
 
 
 def ordered_units_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of units bought from the producer, every day."""
     return market_share(logs(spark, data_dir).orders, F.col("quantity").cast("long"), "1 day")
 
 
 def profit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time share of cash-flow profit, every hour; may be negative or above one."""
     return market_share(profit_ledger_of(logs(spark, data_dir)), "profit", "1 hour")
 
 
 # ---------------------------------------------------------------- reports and log health
 
 def merchant_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and UTC day: units, revenue, bills, holding cost, profit and closing stock."""
     lg = logs(spark, data_dir)
     return reports.merchant_daily_statement(lg.sales, lg.orders, holding_costs_of(lg))
 
 
 def merchant_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final standing of every merchant: totals, closing stock and final market shares."""
     lg = logs(spark, data_dir)
     return reports.merchant_scoreboard(lg.sales, lg.orders, holding_costs_of(lg))
 
 
 def ledger_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit per merchant that ledger profit equals revenue - bills - holding cost (residual 0)."""
     lg = logs(spark, data_dir)
     costs = holding_costs_of(lg)
     return reports.ledger_balance_check(lg.sales, lg.orders, costs, ledger.profit_ledger(lg.sales, lg.orders, costs))
 
 
 def raw_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three logs as read, invalid rows included."""
     return {name: read_log(spark, table_path(data_dir, name), name) for name in (SALE_LOG, RESTOCK_LOG, RATE_LOG)}
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Rows a stream with watermark delay ``delay`` would drop as too late, per log."""
     out = None
     for name, df in raw_logs(spark, data_dir).items():
         part = reports.late_rows(df, name, delay)
@@ -324,12 +377,14 @@ def late_arrivals(spark: SparkSession, data_dir: str, delay: str = "10 minutes")
 
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate arrival-lag percentiles per log and UTC arrival day, to choose watermark delays."""
     return reports.ingest_lag_quantiles(raw_logs(spark, data_dir))
 
 
 # ---------------------------------------------------------------- batch jobs over a folder
 
 def _job_dir(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job under the session's shared folder."""
     from merchscope.session import run_dir
     return run_dir(spark, name)
 
@@ -342,36 +397,42 @@ def holding_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding-window job over the folder's logs: four window outputs, tagged."""
     from merchscope.plans import jobs
     return jobs.sliding_metrics_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "sliding_metrics_job"),
                                     on_error="quarantine")
 
 
 def cumulative_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative job over the folder's logs: revenue and profit at every minute, tagged."""
     from merchscope.plans import jobs
     return jobs.cumulative_metrics_job(spark, jobs.LogPaths.in_dir(data_dir),
                                        _job_dir(spark, "cumulative_metrics_job"), on_error="quarantine")
 
 
 def market_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market-share job over the folder's sale log: six share outputs, tagged."""
     from merchscope.plans import jobs
     return jobs.market_share_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "market_share_job"),
                                  on_error="quarantine")
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message-log ingest job over the folder: valid and invalid counts per topic."""
     from merchscope.plans import jobs
     return jobs.log_ingest_job(spark, table_path(data_dir, TOPIC_MESSAGES), _job_dir(spark, "log_ingest_job"),
                                on_error="quarantine")
 
 
 def full_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fourteen outputs recomputed from the folder's logs; rows per output."""
     from merchscope.plans import jobs
     return jobs.full_backfill_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "full_backfill_job"),
                                   on_error="quarantine")
 
 
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every output exported as JSON messages, a folder per topic; messages per topic."""
     from merchscope.plans import jobs
     return jobs.metrics_export_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "metrics_export_job"),
                                    on_error="quarantine")
@@ -382,6 +443,7 @@ SPLIT_AT = "2025-11-17T00:00:00Z"
 
 
 def split_by_arrival(lg: Logs, split_at: str) -> tuple[Logs, Logs]:
+    """The logs split into rows that arrived before ``split_at`` and the rest."""
     k = F.to_timestamp(F.lit(split_at))
     return lg.where(F.col("ingested_at") < k), lg.where(F.col("ingested_at") >= k)
 
