@@ -67,8 +67,11 @@ def merchant_daily_statement(sales: DataFrame, orders: DataFrame, costs: DataFra
 def merchant_scoreboard(sales: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Final standing of every merchant: totals, closing stock and final market shares."""
     per = _activity(sales, orders, costs).groupBy(_M).agg(*_totals())
-    grand = per.select(F.sum("units_sold").alias("u"), F.sum("revenue").alias("r"))
-    all_units, all_revenue = grand.select("u").scalar(), grand.select("r").scalar()
+    # market totals straight from the sales: one scalar subquery that does not rerun the timeline
+    ok = successful_sales(sales)
+    grand = ok.select(F.struct(F.sum(F.col("amount").cast("long")).alias("u"),
+                               F.sum((F.col("price") * F.col("amount")).cast(REVENUE)).alias("r"))).scalar()
+    all_units, all_revenue = grand["u"], grand["r"]
     return per.select(
         _M, "units_sold", "revenue", "profit",
         (F.col("units_ordered") - F.col("units_sold")).alias("level"),

@@ -10,9 +10,10 @@ quarantine them instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchscope.functions.time import closing_tick, interval_micros
 from merchscope.operators import inventory as inv
 from merchscope.operators import ledger, reports, stock
 from merchscope.operators.share import market_share
@@ -273,9 +274,20 @@ def cumulative_revenue_of(lg: Logs, every: str = "1 minute") -> DataFrame:
     return out.select("merchant_id", F.col("revenue").cast(REVENUE).alias("revenue"), "timestamp")
 
 
+def event_horizon(lg: Logs, every: str) -> Column:
+    """Largest tick of any event (rate change, order, successful sale) as a scalar subquery.
+
+    Every ledger row carries the timestamp of one of these events, so this is
+    the ledger's horizon without recomputing the ledger.
+    """
+    stamps = (lg.rates.select("timestamp").unionByName(lg.orders.select("timestamp"))
+              .unionByName(ledger.successful_sales(lg.sales).select("timestamp")))
+    return stamps.select(F.max(closing_tick("timestamp", interval_micros(every)))).scalar()
+
+
 def cumulative_profit_of(lg: Logs, every: str = "1 minute") -> DataFrame:
     """All-time profit per merchant at every tick of already-validated logs."""
-    out = cumulative_snapshots(profit_ledger_of(lg), "profit", every)
+    out = cumulative_snapshots(profit_ledger_of(lg), "profit", every, horizon=event_horizon(lg, every))
     return out.select("merchant_id", F.col("profit").cast(PROFIT_SUM).alias("profit"), "timestamp")
 
 
@@ -338,7 +350,8 @@ def ordered_units_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time share of cash-flow profit, every hour; may be negative or above one."""
-    return market_share(profit_ledger_of(logs(spark, data_dir)), "profit", "1 hour")
+    lg = logs(spark, data_dir)
+    return market_share(profit_ledger_of(lg), "profit", "1 hour", horizon=event_horizon(lg, "1 hour"))
 
 
 # ---------------------------------------------------------------- reports and log health
