@@ -115,3 +115,43 @@ def rate_intervals(rates: DataFrame, slice_width: str = DEFAULT_SLICE) -> DataFr
         _M, "rate", "timestamp", F.col("timestamp").alias("_t"))
     bounded = _neighbours_across_slices(starts, "_t", width)
     return bounded.select(_M, "rate", F.col("timestamp").alias("valid_from"), F.col("_next").alias("valid_to"))
+
+
+def _next_across_slices(df: DataFrame, order: list[str], value: str, width_us: int) -> DataFrame:
+    """Add ``_next``: ``value`` of the following row per merchant in ``order`` (null for the last).
+
+    Works per time slice of ``timestamp``: each slice's first value is
+    summarised once and handed back to the slice before it, so no task holds
+    a whole merchant.
+    """
+    d = df.withColumn("_sl", slice_of("timestamp", width_us))
+    position = F.struct(*[F.col(c) for c in order])
+    firsts = d.groupBy(_M, "_sl").agg(F.min_by(value, position).alias("_first"))
+    edges = firsts.select(_M, "_sl", F.lead("_first").over(Window.partitionBy(_M).orderBy("_sl")).alias("_in_next"))
+    w = Window.partitionBy(_M, "_sl").orderBy(*order)
+    return (d.join(edges, [_M, "_sl"], "inner")
+            .withColumn("_next", F.coalesce(F.lead(value).over(w), F.col("_in_next")))
+            .drop("_sl", "_in_next"))
+
+
+def stock_out_periods(sales: DataFrame, orders: DataFrame, slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """Stretches during which a merchant's stock level is zero or negative.
+
+    Movements are taken in event order.  A stretch starts at the movement
+    that leaves the level at or below zero (from above zero, or at the
+    merchant's first movement) and ends at the first later movement that
+    lifts it above zero; an open stretch has no end.  Stretches of zero
+    length are left out.  Returns merchant_id, started, ended and minutes
+    (ended - started, null while open).
+    """
+    tl = merchant_timeline(timeline_events(sales, orders, None), EVENT_ORDER, slice_width)
+    is_out = F.col("level") <= 0
+    was_out = F.col("prev_stamp").isNotNull() & (F.col("prev_level") <= 0)
+    flips = tl.select(_M, "timestamp", "kind", "seq", "step", is_out.alias("_out"), was_out.alias("_was")) \
+        .where(F.col("_out") != F.col("_was"))
+    paired = _next_across_slices(flips, ["timestamp", "kind", "seq", "step"], "timestamp",
+                                 interval_micros(slice_width))
+    starts = paired.where(F.col("_out") & (F.col("_next").isNull() | (F.col("_next") > F.col("timestamp"))))
+    minutes = (F.unix_micros("_next") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
+    return starts.select(_M, F.col("timestamp").alias("started"), F.col("_next").alias("ended"),
+                         minutes.alias("minutes"))

@@ -473,3 +473,9 @@ def merchant_state_merge(spark: SparkSession, data_dir: str, split_at: str = SPL
     from merchscope.plans import jobs
     first, second = split_by_arrival(logs(spark, data_dir), split_at)
     return jobs.merchant_state_merge_job(spark, first, second, _job_dir(spark, "merchant_state_merge"))
+
+
+def stock_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time during which each merchant's stock was zero or negative, with their length."""
+    lg = logs(spark, data_dir)
+    return inv.stock_out_periods(lg.sales, lg.orders)

@@ -467,3 +467,23 @@ BY_QUERY.update({
     "stream_market_share_job": _settled(MARKET_SHARE_JOB, "<=", ("sale_log",)),
     "stream_market_share": _settled(REVENUE_SHARE_HOURLY, "<=", ("sale_log",)),
 })
+
+STOCK_OUT_PERIODS = f"""{LOGS},
+{EVENTS.strip()},
+levels AS (
+  SELECT *, sum(delta) OVER w AS level, row_number() OVER w AS rn
+  FROM events WHERE kind <> 0
+  WINDOW w AS (PARTITION BY merchant_id ORDER BY ts, kind, seq ROWS UNBOUNDED PRECEDING)
+),
+flips AS (
+  SELECT *, level <= 0 AS is_out, rn > 1 AND level - delta <= 0 AS was_out FROM levels
+),
+paired AS (
+  SELECT *, lead(ts) OVER (PARTITION BY merchant_id ORDER BY ts, kind, seq, rn) AS next_ts
+  FROM flips WHERE is_out <> was_out
+)
+SELECT merchant_id, ts AS started, next_ts AS ended,
+  (epoch_us(next_ts) - epoch_us(ts)) / 60000000.0 AS minutes
+FROM paired WHERE is_out AND (next_ts IS NULL OR next_ts > ts)"""
+
+BY_QUERY["stock_out_periods"] = STOCK_OUT_PERIODS

@@ -93,3 +93,16 @@ def test_closing_inventory_and_snapshots(spark):
     assert snaps == sorted([("A", at(60), 8), ("A", at(120), 5), ("A", at(180), 0), ("B", at(60), 4),
                             ("B", at(120), -2), ("B", at(180), -2), ("C", at(60), 2), ("C", at(120), 2),
                             ("C", at(180), 2)])
+
+
+def test_stock_out_periods(spark):
+    logs = small_market(spark)
+    got = rows(inv.stock_out_periods(logs.sales, logs.orders), "merchant_id", "started", "ended", "minutes")
+    # B is oversold at 80 and never restocks; A sells out exactly at 150
+    assert got == [("A", at(150), None, None), ("B", at(80), None, None)]
+    # out from the first sale, back at 60 (restock), out again at 90; at 120 the restock applies
+    # before the sale, so that stretch ends and a new one opens at the same instant
+    logs = logs_of(spark, sales=[sale("M", 0, 1, 1, seq=1), sale("M", 90, 5, 1, seq=3), sale("M", 120, 1, 1, seq=5)],
+                   orders=[order("M", 60, 3, 3, seq=2), order("M", 120, 4, 4, seq=4)])
+    got = rows(inv.stock_out_periods(logs.sales, logs.orders, slice_width="7 seconds"), "started", "ended", "minutes")
+    assert got == [(at(0), at(60), 1.0), (at(90), at(120), 0.5), (at(120), None, None)]
