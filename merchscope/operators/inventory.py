@@ -155,3 +155,54 @@ def stock_out_periods(sales: DataFrame, orders: DataFrame, slice_width: str = DE
     minutes = (F.unix_micros("_next") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
     return starts.select(_M, F.col("timestamp").alias("started"), F.col("_next").alias("ended"),
                          minutes.alias("minutes"))
+
+
+def _carry_across_slices(df: DataFrame, order: list[str], value: str, width_us: int) -> DataFrame:
+    """Add ``_carried``: the last non-null ``value`` per merchant up to each row in ``order``.
+
+    The last value of every time slice is summarised once and the slices
+    before a row's slice supply its opening value, so no task holds a whole
+    merchant.
+    """
+    d = df.withColumn("_sl", slice_of("timestamp", width_us))
+    position = F.struct(*[F.col(c) for c in order])
+    lasts = d.groupBy(_M, "_sl").agg(F.max_by(value, F.when(F.col(value).isNotNull(), position)).alias("_last"))
+    ws = Window.partitionBy(_M).orderBy("_sl").rowsBetween(Window.unboundedPreceding, -1)
+    opening = lasts.select(_M, "_sl", F.last("_last", ignorenulls=True).over(ws).alias("_open"))
+    w = Window.partitionBy(_M, "_sl").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (d.join(opening, [_M, "_sl"], "inner")
+            .withColumn("_carried", F.coalesce(F.last(value, ignorenulls=True).over(w), F.col("_open")))
+            .drop("_sl", "_open"))
+
+
+def rate_change_impact(sales: DataFrame, orders: DataFrame, rates: DataFrame,
+                       slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """Per merchant and storage-rate interval: holding cost accrued and unit-minutes held at that rate.
+
+    Every holding-cost row accrues over [previous event, event) at the rate
+    in force at the previous event, so it belongs to the rate interval that
+    holds the previous event.  Time before a merchant's first rate accrues
+    nothing and belongs to no interval.  Returns the intervals of
+    :func:`rate_intervals` with ``holding_cost`` and ``unit_minutes`` (0 for
+    an interval without events).
+    """
+    width = interval_micros(slice_width)
+    intervals = rate_intervals(rates, slice_width)
+    tl = merchant_timeline(timeline_events(sales, orders, rates), EVENT_ORDER, slice_width)
+    accruals = tl.where(F.col("prev_stamp").isNotNull()).select(
+        _M, F.col("prev_stamp").alias("timestamp"), F.lit(1).alias("_k"), "cost",
+        (F.col("prev_level").cast("decimal(20,0)")
+         * (F.unix_micros("stamp") - F.unix_micros("prev_stamp")).cast("decimal(20,0)")).alias("_unit_us"),
+        F.lit(None).cast("timestamp").alias("_from"))
+    marks = intervals.select(_M, F.col("valid_from").alias("timestamp"), F.lit(0).alias("_k"),
+                             F.lit(None).cast("decimal(28,12)").alias("cost"),
+                             F.lit(None).cast("decimal(38,0)").alias("_unit_us"), F.col("valid_from").alias("_from"))
+    placed = _carry_across_slices(marks.unionByName(accruals), ["timestamp", "_k"], "_from", width)
+    per_interval = (placed.where((F.col("_k") == 1) & F.col("_carried").isNotNull())
+                    .groupBy(_M, F.col("_carried").alias("valid_from"))
+                    .agg(F.sum("cost").alias("_cost"), F.sum("_unit_us").alias("_unit_us")))
+    return intervals.join(per_interval, [_M, "valid_from"], "left").select(
+        _M, "rate", "valid_from", "valid_to",
+        F.coalesce(F.col("_cost"), F.lit(0)).cast("decimal(38,12)").alias("holding_cost"),
+        (F.coalesce(F.col("_unit_us"), F.lit(0)).cast("decimal(38,0)") / F.lit(60_000_000).cast("decimal(8,0)"))
+        .cast("decimal(38,6)").alias("unit_minutes"))

@@ -479,3 +479,9 @@ def stock_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of time during which each merchant's stock was zero or negative, with their length."""
     lg = logs(spark, data_dir)
     return inv.stock_out_periods(lg.sales, lg.orders)
+
+
+def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding cost accrued and unit-minutes held under each storage-rate interval of each merchant."""
+    lg = logs(spark, data_dir)
+    return inv.rate_change_impact(lg.sales, lg.orders, lg.rates)

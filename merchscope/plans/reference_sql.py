@@ -487,3 +487,36 @@ SELECT merchant_id, ts AS started, next_ts AS ended,
 FROM paired WHERE is_out AND (next_ts IS NULL OR next_ts > ts)"""
 
 BY_QUERY["stock_out_periods"] = STOCK_OUT_PERIODS
+
+RATE_CHANGE_IMPACT = f"""{WITH_COSTS},
+per_instant AS (
+  SELECT merchant_id, "timestamp", arg_max(rate, seq) AS rate FROM valid_rates GROUP BY merchant_id, "timestamp"
+),
+flagged AS (
+  SELECT *, lag(rate) OVER (PARTITION BY merchant_id ORDER BY "timestamp") AS prev FROM per_instant
+),
+starts AS (SELECT * FROM flagged WHERE prev IS NULL OR prev <> rate),
+intervals AS (
+  SELECT merchant_id, rate, "timestamp" AS valid_from,
+    lead("timestamp") OVER (PARTITION BY merchant_id ORDER BY "timestamp") AS valid_to
+  FROM starts
+),
+accrued AS (
+  SELECT t.merchant_id, t.prev_ts,
+    CASE WHEN t.prev_ts IS NULL THEN 0 ELSE {_cost("t.prev_level", "t.prev_rate", "(epoch_us(t.ts) - epoch_us(t.prev_ts)) // 1000")} END AS cost,
+    CAST(t.prev_level AS HUGEINT) * (epoch_us(t.ts) - epoch_us(t.prev_ts)) AS unit_us
+  FROM timeline t WHERE t.prev_ts IS NOT NULL
+),
+sums AS (
+  SELECT i.merchant_id, i.valid_from, sum(a.cost) AS hc, sum(a.unit_us) AS unit_us
+  FROM intervals i JOIN accrued a ON a.merchant_id = i.merchant_id AND a.prev_ts >= i.valid_from
+    AND (i.valid_to IS NULL OR a.prev_ts < i.valid_to)
+  GROUP BY 1, 2
+)
+SELECT i.merchant_id, CAST(i.rate AS DECIMAL(18,6)) AS rate, i.valid_from, i.valid_to,
+  CAST(coalesce(s.hc, 0) AS DECIMAL(38,12)) AS holding_cost,
+  CAST(CAST(sign(coalesce(s.unit_us, 0)) * ((abs(coalesce(s.unit_us, 0)) + 30) // 60) AS DECIMAL(38,0))
+       * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6)) AS unit_minutes
+FROM intervals i LEFT JOIN sums s USING (merchant_id, valid_from)"""
+
+BY_QUERY["rate_change_impact"] = RATE_CHANGE_IMPACT

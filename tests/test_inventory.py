@@ -106,3 +106,13 @@ def test_stock_out_periods(spark):
                    orders=[order("M", 60, 3, 3, seq=2), order("M", 120, 4, 4, seq=4)])
     got = rows(inv.stock_out_periods(logs.sales, logs.orders, slice_width="7 seconds"), "started", "ended", "minutes")
     assert got == [(at(0), at(60), 1.0), (at(90), at(120), 0.5), (at(120), None, None)]
+
+
+def test_rate_change_impact(spark):
+    logs = small_market(spark)
+    got = rows(inv.rate_change_impact(logs.sales, logs.orders, logs.rates, slice_width="7 seconds"),
+               "merchant_id", "valid_from", "holding_cost", "unit_minutes")
+    # A held 10 units for 30 s, 8 for 25 s and 5 for 30 s at 0.6, then 5 units for a minute at 1.2;
+    # B held -2 units for 30 s at 0.3 and nothing after its last rate change
+    assert got == [("A", at(0), D("6.5"), D("10.833333")), ("A", at(90), D(6), D(5)),
+                   ("B", at(100), D("-0.3"), D(-1)), ("B", at(130), D(0), D(0))]
