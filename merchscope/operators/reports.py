@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from merchscope.functions.money import negate, share
 from merchscope.functions.time import interval_micros, micros, slice_of, utc_day
 from merchscope.operators.ledger import successful_sales
+from merchscope.operators.timeline import timeline_events
 from merchscope.schemas import COST, PROFIT_SUM, REVENUE
 
 _M = "merchant_id"
@@ -148,3 +149,25 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 def drop_replayed(log: DataFrame) -> DataFrame:
     """One row per arrival sequence number; re-sends under a new seq stay."""
     return log.dropDuplicates(["seq"])
+
+
+def merchant_skew_report(sales: DataFrame, orders: DataFrame, rates: DataFrame, slice_width: str) -> DataFrame:
+    """How each merchant loads the per-merchant timeline, to choose its slice width.
+
+    Per merchant: its timeline events by kind (successful sales, orders,
+    rate changes), its share of all events, the number of time slices it
+    occupies and the events in its busiest slice -- the largest group one
+    window task must hold.  Two grouped aggregates; the grand total is a
+    scalar subquery.
+    """
+    ev = timeline_events(sales, orders, rates).select(
+        _M, "kind", slice_of("timestamp", interval_micros(slice_width)).alias("_sl"))
+    per_slice = ev.groupBy(_M, "_sl").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("kind") == 2, 1)).alias("_s"),
+        F.count(F.when(F.col("kind") == 1, 1)).alias("_o"), F.count(F.when(F.col("kind") == 0, 1)).alias("_r"))
+    total = ev.select(F.count(F.lit(1))).scalar()
+    per = per_slice.groupBy(_M).agg(
+        F.sum("_s").alias("sales"), F.sum("_o").alias("orders"), F.sum("_r").alias("rate_changes"),
+        F.sum("_n").alias("events"), F.count(F.lit(1)).alias("slices"), F.max("_n").alias("busiest_slice_events"))
+    return per.select(_M, "sales", "orders", "rate_changes", "events", share(F.col("events"), total).alias("event_share"),
+                      "slices", "busiest_slice_events")

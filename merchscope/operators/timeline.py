@@ -71,6 +71,23 @@ def kind_name(kind: Column) -> Column:
     return expr
 
 
+def balanced_slice_micros(events: DataFrame, time_col: str = "timestamp") -> int:
+    """Slice width that balances the timeline's two levels for the busiest merchant.
+
+    With N events of the busiest merchant over a span S, slices of S / sqrt(N)
+    give about sqrt(N) events per slice and sqrt(N) slices per merchant, so
+    neither the per-slice window nor the per-merchant summary window grows
+    like N.  Runs one small aggregate (partial counts per merchant).
+    """
+    stats = events.groupBy(_M).agg(F.count(F.lit(1)).alias("n"), F.min(time_col).alias("lo"),
+                                   F.max(time_col).alias("hi")) \
+        .agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
+    if not stats["n"]:
+        return interval_micros(DEFAULT_SLICE)
+    span_us = max(int((stats["hi"] - stats["lo"]).total_seconds() * 1_000_000), 1)
+    return max(1_000, int(span_us / max(stats["n"], 1) ** 0.5))
+
+
 def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width: str = DEFAULT_SLICE) -> DataFrame:
     """Annotate every event with the merchant's state just before it.
 
@@ -92,6 +109,9 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     - ``step``: the event's place in its slice, which orders exact copies
       (equal timestamp, kind and seq) the way their running values were taken
 
+    ``slice_width="auto"`` sizes slices from the data (see
+    :func:`balanced_slice_micros`); use it when one merchant is very hot.
+
     An event with kind -1 (a seed) carries a merchant's opening state into
     an incremental run: its delta is the opening level and its rate the
     rate in force; it sorts before every event at its timestamp.
@@ -99,7 +119,8 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     if order not in (EVENT_ORDER, ARRIVAL_ORDER):
         raise ValueError(f"order must be {EVENT_ORDER!r} or {ARRIVAL_ORDER!r}")
     o = "timestamp" if order == EVENT_ORDER else "ingested_at"
-    ev = events.withColumn("_slice", slice_of(o, interval_micros(slice_width)))
+    width = balanced_slice_micros(events, o) if slice_width == "auto" else interval_micros(slice_width)
+    ev = events.withColumn("_slice", slice_of(o, width))
     is_rate = F.col("kind") == KIND_RATE
     position = F.struct(F.col(o), F.col("kind"), F.col("seq"))
 

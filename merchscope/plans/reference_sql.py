@@ -520,3 +520,23 @@ SELECT i.merchant_id, CAST(i.rate AS DECIMAL(18,6)) AS rate, i.valid_from, i.val
 FROM intervals i LEFT JOIN sums s USING (merchant_id, valid_from)"""
 
 BY_QUERY["rate_change_impact"] = RATE_CHANGE_IMPACT
+
+MERCHANT_SKEW_REPORT = f"""{LOGS},
+{EVENTS.strip()},
+per_slice AS (
+  SELECT merchant_id, epoch_us(ts) // 10000000 AS sl, count(*) AS n,
+    count(*) FILTER (WHERE kind = 2) AS s, count(*) FILTER (WHERE kind = 1) AS o, count(*) FILTER (WHERE kind = 0) AS r
+  FROM events GROUP BY 1, 2
+),
+per AS (
+  SELECT merchant_id, sum(s) AS sales, sum(o) AS orders, sum(r) AS rate_changes, sum(n) AS events,
+    count(*) AS slices, max(n) AS busiest_slice_events
+  FROM per_slice GROUP BY 1
+)
+SELECT merchant_id, CAST(sales AS BIGINT) AS sales, CAST(orders AS BIGINT) AS orders,
+  CAST(rate_changes AS BIGINT) AS rate_changes, CAST(events AS BIGINT) AS events,
+  CAST(events AS DOUBLE) / CAST((SELECT count(*) FROM events) AS DOUBLE) AS event_share,
+  CAST(slices AS BIGINT) AS slices, CAST(busiest_slice_events AS BIGINT) AS busiest_slice_events
+FROM per"""
+
+BY_QUERY["merchant_skew_report"] = MERCHANT_SKEW_REPORT

@@ -116,3 +116,11 @@ def test_rate_change_impact(spark):
     # B held -2 units for 30 s at 0.3 and nothing after its last rate change
     assert got == [("A", at(0), D("6.5"), D("10.833333")), ("A", at(90), D(6), D(5)),
                    ("B", at(100), D("-0.3"), D(-1)), ("B", at(130), D(0), D(0))]
+
+
+def test_balanced_slices_give_the_same_costs(spark):
+    logs = small_market(spark)
+    a = rows(inv.holding_cost(logs.sales, logs.orders, logs.rates), "merchant_id", "timestamp", "cost")
+    b = rows(inv.holding_cost(logs.sales, logs.orders, logs.rates, slice_width="auto"),
+             "merchant_id", "timestamp", "cost")
+    assert a == b
