@@ -89,8 +89,8 @@ def check_or_quarantine(df: DataFrame, name: str, on_error: str, quarantine_path
 
     ``on_error="fail"`` raises :class:`InvalidInputError` if any row is
     invalid (one cheap existence probe, pushed down to the scan);
-    ``"quarantine"`` appends the invalid rows with their reason to
-    ``quarantine_path``; ``"ignore"`` just drops them.
+    ``"quarantine"`` writes the invalid rows with their reason to
+    ``quarantine_path/log=<name>``; ``"ignore"`` just drops them.
     """
     if on_error == "fail":
         bad = invalid_rows(df, name).select("seq", "reason").limit(1).collect()
@@ -99,8 +99,8 @@ def check_or_quarantine(df: DataFrame, name: str, on_error: str, quarantine_path
     elif on_error == "quarantine":
         if quarantine_path is None:
             raise ValueError("on_error='quarantine' needs a quarantine path")
-        (invalid_rows(df, name).withColumn("log", F.lit(name))
-         .write.mode("append").parquet(quarantine_path))
+        # one partition per log, overwritten on a rerun rather than appended to
+        invalid_rows(df, name).write.mode("overwrite").parquet(os.path.join(quarantine_path, f"log={name}"))
     elif on_error != "ignore":
         raise ValueError(f"unknown on_error policy {on_error!r}")
     return valid_rows(df, name)
