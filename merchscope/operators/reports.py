@@ -96,22 +96,31 @@ def ledger_balance_check(sales: DataFrame, orders: DataFrame, costs: DataFrame,
         (F.col("profit").cast(d) - F.coalesce(expected, F.lit(0).cast(d))).cast(PROFIT_SUM).alias("residual"))
 
 
-def late_rows(log: DataFrame, name: str, delay: str = "10 minutes", slice_width: str = "1 second") -> DataFrame:
+def late_rows(log: DataFrame, name: str, delay: str = "10 minutes", slice_width: str = "1 second",
+              block_width: str = "1 hour") -> DataFrame:
     """Rows a stream with watermark delay ``delay`` would drop as too late.
 
     Rows are taken in arrival order (ingested_at, seq); a row's watermark is
     the largest event time among strictly earlier rows minus ``delay``.  The
-    running maximum is computed per arrival slice, with each slice opened by
-    the maximum of all earlier slices (a bounded per-slice summary), so no
-    task holds the whole log.
+    running maximum is built in three levels so no task holds the whole log:
+    per-block maxima (one small window over the blocks of the span), per-slice
+    maxima within each block, then rows within each slice.
     """
     d_us = interval_micros(delay)
+    slice_us, block_us = interval_micros(slice_width), interval_micros(block_width)
+    if block_us % slice_us:
+        raise ValueError("block_width must be a multiple of slice_width")
     rows = log.where(F.col("timestamp").isNotNull()).select(
-        "seq", "merchant_id", "timestamp", "ingested_at",
-        slice_of("ingested_at", interval_micros(slice_width)).alias("_sl"))
-    summary = rows.groupBy("_sl").agg(F.max("timestamp").alias("_smax"))
-    opening = summary.select("_sl", F.max("_smax").over(
-        Window.orderBy("_sl").rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
+        "seq", "merchant_id", "timestamp", "ingested_at", slice_of("ingested_at", slice_us).alias("_sl"))
+    slices = rows.groupBy("_sl").agg(F.max("timestamp").alias("_smax")) \
+        .withColumn("_blk", F.call_function("div", F.col("_sl") - F.pmod("_sl", F.lit(block_us // slice_us)),
+                                            F.lit(block_us // slice_us)))
+    blocks = slices.groupBy("_blk").agg(F.max("_smax").alias("_bmax"))
+    block_open = blocks.select("_blk", F.max("_bmax").over(
+        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_bopen"))
+    in_block = Window.partitionBy("_blk").orderBy("_sl").rowsBetween(Window.unboundedPreceding, -1)
+    opening = slices.join(block_open, "_blk", "inner").select(
+        "_sl", F.greatest(F.max("_smax").over(in_block), F.col("_bopen")).alias("_open"))
     w = Window.partitionBy("_sl").orderBy("ingested_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.max("timestamp").over(w), F.col("_open"))
     judged = rows.join(opening, "_sl", "inner").select("*", (micros(seen) - F.lit(d_us) - micros("timestamp"))
