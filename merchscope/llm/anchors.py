@@ -14,16 +14,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchscope.llm.fingerprints import Spans, rolling
+from merchscope.llm.fingerprints import Spans
 
 RUNS = "doc_id long, start long, count long, anchor long, context long"
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
-def runs(names: np.ndarray, first: np.ndarray, last: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def runs(names: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarray,
+         window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor, over texts that hold the items [first, last) each.
 
+    ``grams`` names the gram that starts at each item and may be an anchor.
+
     Returns for each run its text, its first window's start within the text,
     its number of windows, the anchor's name, and the name of all that its
     windows cover (the context).
@@ -32,7 +35,7 @@ def runs(names: np.ndarray, first: np.ndarray, last: np.ndarray, window: int, gr
     keep = last - first >= window
     if not keep.any():
         return none, none, none, none, none
-    grams = rolling(names, gram)
+    gram = len(names) - len(grams) + 1
     least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     n, span = 1, window - gram + 1
     while 2 * n <= span:

@@ -55,6 +55,19 @@ def rolling(names: np.ndarray, length: int) -> np.ndarray:
     return follow(whole[: len(whole) - rest], whole[rest:]) if rest else whole
 
 
+def rolling_bytes(data: np.ndarray, length: int) -> np.ndarray:
+    """Name of every run of ``length`` (8 or more) bytes; eight bytes are their own first name."""
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    whole = np.ndarray((len(data) - 7,), np.uint64, np.ascontiguousarray(data), strides=(1,)).copy()
+    n = 8
+    while 2 * n <= length:
+        whole = follow(whole[:-n], whole[n:])
+        n *= 2
+    rest = length - n
+    return follow(whole[: len(whole) - rest], whole[rest:]) if rest else mix(whole) if n == 8 else whole
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         size = 1 << (n - 1).bit_length()

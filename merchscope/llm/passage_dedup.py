@@ -33,7 +33,8 @@ ANCHOR = 8
 def _runs(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
     for piece, texts in text_chunks(batches):
         words = Chunk(texts).words(SPACED_WORD)
-        text, *columns = anchors.runs(words.names, words.first, words.last, passage, min(ANCHOR, passage))
+        text, *columns = anchors.runs(words.names, rolling(words.names, min(ANCHOR, passage)),
+                                      words.first, words.last, passage)
         yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(text)), *map(pa.array, columns)],
                                          ["doc_id", "start", "count", "anchor", "context"])
 

@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchscope.llm import anchors
-from merchscope.llm.fingerprints import BYTE_NAMES, Chunk, merged, rolling, text_chunks
+from merchscope.llm.fingerprints import BYTE_NAMES, Chunk, merged, rolling_bytes, text_chunks
 from merchscope.llm.tables import stored, table
 
 #: Bytes of a string that counts as repeated.
 THRESHOLD = 100
 
-_CHUNK = 256 << 10
+_CHUNK = 128 << 10
 
 
 def _runs(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for piece, texts in text_chunks(batches, limit=_CHUNK):
         chunk = Chunk(texts)
-        text, *columns = anchors.runs(BYTE_NAMES[chunk.data], chunk.starts, chunk.ends, threshold, threshold // 2)
+        text, *columns = anchors.runs(BYTE_NAMES[chunk.data], rolling_bytes(chunk.data, threshold // 2),
+                                      chunk.starts, chunk.ends, threshold)
         yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(text)), *map(pa.array, columns)],
                                          ["doc_id", "start", "count", "anchor", "context"])
 
@@ -43,7 +44,7 @@ def _ranks(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Rec
     half = threshold // 2
     for piece, texts in text_chunks(batches, limit=_CHUNK):
         chunk = Chunk(texts)
-        rank = rolling(BYTE_NAMES[chunk.data], half)
+        rank = rolling_bytes(chunk.data, half)
         lists = piece.column("open")
         sizes = np.diff(lists.offsets.to_numpy())
         start, count = (lists.flatten().field(i).to_numpy() for i in range(2))
