@@ -10,31 +10,32 @@ repeats is missed, whatever its place or frequency.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchscope.llm.fingerprints import Spans
+from merchscope.llm.tables import stored
 
 RUNS = "doc_id long, start long, count long, anchor long, context long"
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
-def runs(names: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarray,
-         window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor, over texts that hold the items [first, last) each.
+def runs(names: np.ndarray, grams: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Cut the windows that begin at the sorted places ``starts`` into runs with one anchor.
 
     ``grams`` names the gram that starts at each item and may be an anchor.
-
-    Returns for each run its text, its first window's start within the text,
-    its number of windows, the anchor's name, and the name of all that its
-    windows cover (the context).
+    Returns each run's first window, its number of windows, the anchor's name,
+    and the name of all that its windows cover (the context).
     """
     none = np.zeros(0, np.int64)
-    keep = last - first >= window
-    if not keep.any():
-        return none, none, none, none, none
+    if not len(starts):
+        return none, none, none, none
     gram = len(names) - len(grams) + 1
     least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     n, span = 1, window - gram + 1
@@ -43,18 +44,50 @@ def runs(names: np.ndarray, grams: np.ndarray, first: np.ndarray, last: np.ndarr
         n *= 2
     if n < span:
         least = np.minimum(least[: len(least) - (span - n)], least[span - n:])
-    place = (least & _PLACE).astype(np.int64)
-    new = np.zeros(len(place) + 1, bool)
-    new[1:-1] = place[1:] != place[:-1]
-    new[first[keep]] = new[last[keep] - window + 1] = True
-    edge = np.flatnonzero(new)
-    text = np.searchsorted(first, edge, side="right") - 1
-    text = np.maximum(text, 0)
-    fits = (edge >= first[text]) & (edge + window <= last[text])
-    count = np.diff(edge, append=len(place))[fits]
-    start, text = edge[fits], text[fits]
+    place = (least[starts] & _PLACE).astype(np.int64)
+    new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1)))
+    start, count = starts[new], np.diff(new, append=len(starts))
     context = Spans(names).names(start, start + count - 1 + window)
-    return text, start - first[text], count, grams[place[start]].view(np.int64), context.view(np.int64)
+    return start, count, grams[place[new]].view(np.int64), context.view(np.int64)
+
+
+def all_windows(first: np.ndarray, last: np.ndarray, window: int) -> np.ndarray:
+    """Places of all windows that lie within one text, for texts that hold the items [first, last)."""
+    return expand(first, np.maximum(last - first - window + 1, 0))
+
+
+def expand(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
+def listed_windows(open_lists: pa.Array, first: np.ndarray) -> np.ndarray:
+    """Places of the windows in each text's list of (start, count), for texts that begin at ``first``."""
+    start, count = (open_lists.flatten().field(i).to_numpy() for i in range(2))
+    text = np.repeat(np.arange(len(first)), np.diff(open_lists.offsets.to_numpy()))
+    return np.sort(expand(first[text] + start, count))
+
+
+def repeated(texts: DataFrame, find: Callable, grams: Sequence[int], window: int) -> DataFrame:
+    """Ranges (doc_id, start, end) covered by windows that also start earlier in the corpus.
+
+    One round for each length in ``grams``, the last of which is the window
+    itself.  ``find(batches, gram)`` yields runs from batches of doc_id, text
+    and, after the first round, the list ``open`` of windows still in question.
+    Each round drops unique windows, settles runs that repeat as a whole and
+    hands the others on.
+    """
+    settled, left = [], None
+    for gram in grams:
+        source = texts if left is None else texts.join(left, "doc_id")
+        found = source.mapInArrow(lambda batches, gram=gram: find(batches, gram), RUNS)
+        survivors = stored(shared_runs(found), f"runs-{gram}")
+        earliest = stored(contexts(survivors), f"contexts-{gram}")
+        settled.append(repeated_runs(survivors, earliest))
+        left = open_runs(earliest).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("open"))
+    ranges = reduce(DataFrame.union, settled)
+    return stored(ranges.select("doc_id", "start", (F.col("start") + F.col("count") + (window - 1)).alias("end")),
+                  "repeats")
 
 
 def shared_runs(found: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from merchscope.llm import anchors
 from merchscope.llm.fingerprints import SPACED_WORD, Chunk, merged, rolling, text_chunks
-from merchscope.llm.tables import stored, table
+from merchscope.llm.tables import table
 
 #: Consecutive words that count as a repeated passage.
 PASSAGE = 20
@@ -30,29 +30,16 @@ PASSAGE = 20
 ANCHOR = 8
 
 
-def _runs(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], gram: int, passage: int) -> Iterator[pa.RecordBatch]:
     for piece, texts in text_chunks(batches):
         words = Chunk(texts).words(SPACED_WORD)
-        text, *columns = anchors.runs(words.names, rolling(words.names, min(ANCHOR, passage)),
-                                      words.first, words.last, passage)
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(text)), *map(pa.array, columns)],
-                                         ["doc_id", "start", "count", "anchor", "context"])
-
-
-def _probes(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """The two blocks that make up each open window."""
-    block = passage // 2
-    for piece, texts in text_chunks(batches):
-        words = Chunk(texts).words(SPACED_WORD)
-        blocks = rolling(words.names, block)
-        lists = piece.column("open")
-        start, count = (lists.flatten().field(i).to_numpy() for i in range(2))
-        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy())), count)
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
-        place = words.first[text] + at
+        windows = (anchors.listed_windows(piece.column("open"), words.first) if "open" in piece.schema.names
+                   else anchors.all_windows(words.first, words.last, passage))
+        start, *columns = anchors.runs(words.names, rolling(words.names, gram), windows, passage)
+        text = np.searchsorted(words.last, start, side="right")
         yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id").take(pa.array(text)), pa.array(at), pa.array(blocks[place].view(np.int64)),
-             pa.array(blocks[place + passage - block].view(np.int64))], ["doc_id", "start", "block", "next_block"])
+            [piece.column("doc_id").take(pa.array(text)), pa.array(start - words.first[text]),
+             *map(pa.array, columns)], ["doc_id", "start", "count", "anchor", "context"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,20 +64,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """Word ranges (doc_id, start, end) covered by passages of ``passage`` words that also start earlier."""
-    texts = docs.select("doc_id", "text")
-    found = texts.mapInArrow(lambda b: _runs(b, passage), anchors.RUNS)
-    survivors = stored(anchors.shared_runs(found), "passage-runs")
-    earliest = anchors.contexts(survivors)
-    whole = anchors.repeated_runs(survivors, earliest)
-    undecided = (anchors.open_runs(earliest).groupBy("doc_id")
-                 .agg(F.collect_list(F.struct("start", "count")).alias("open")))
-    probes = stored(texts.join(undecided, "doc_id").mapInArrow(
-        lambda b: _probes(b, passage), "doc_id long, start long, block long, next_block long"), "passage-probes")
-    first = probes.groupBy("block", "next_block").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = (probes.join(first, ["block", "next_block"]).where(F.struct("doc_id", "start") != F.col("first"))
-             .select("doc_id", "start", F.lit(1).alias("count")))
-    return whole.unionByName(later).select(
-        "doc_id", "start", (F.col("start") + F.col("count") + (passage - 1)).alias("end"))
+    rounds = (min(ANCHOR, passage), passage)
+    return anchors.repeated(docs.select("doc_id", "text"), lambda b, gram: _runs(b, gram, passage), rounds, passage)
 
 
 def remove_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:

@@ -1,14 +1,14 @@
 """Removal of repeated byte strings by distributed prefix doubling.
 
-Positions are ranked by the bytes that follow them.  The first ranks cover half
-of the threshold.  Positions that are alone in their rank are unique and leave.
-In the next round, Spark sorts the survivors by the pair of ranks at the
-position and half a threshold further on, which ranks them by all of its bytes.
-
-The first round looks at one position for each run of windows (see
-``anchors``), which is enough to tell unique stretches from the others.  Runs
-that repeat as a whole are settled at once; only at the edges of repeats are
-positions ranked one by one.
+Positions are ranked by the bytes that follow them, over growing lengths: first
+half of the threshold, then most of it, at last all.  In each round Spark sorts
+positions by rank.  Those alone in their rank are unique and leave, and the
+others are ranked anew by a longer stretch, whose name joins the names of its
+two halves.
+
+Until the last round, one position stands for a run of neighbours (see
+``anchors``), and a run that repeats as a whole is settled at once.  Only
+windows at the edges of repeats reach the last round one by one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from merchscope.llm import anchors
 from merchscope.llm.fingerprints import BYTE_NAMES, Chunk, merged, rolling_bytes, text_chunks
-from merchscope.llm.tables import stored, table
+from merchscope.llm.tables import table
 
 #: Bytes of a string that counts as repeated.
 THRESHOLD = 100
@@ -30,30 +30,16 @@ THRESHOLD = 100
 _CHUNK = 128 << 10
 
 
-def _runs(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], gram: int, threshold: int) -> Iterator[pa.RecordBatch]:
     for piece, texts in text_chunks(batches, limit=_CHUNK):
         chunk = Chunk(texts)
-        text, *columns = anchors.runs(BYTE_NAMES[chunk.data], rolling_bytes(chunk.data, threshold // 2),
-                                      chunk.starts, chunk.ends, threshold)
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(text)), *map(pa.array, columns)],
-                                         ["doc_id", "start", "count", "anchor", "context"])
-
-
-def _ranks(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    """Rank of each open position and of the one half a threshold further on."""
-    half = threshold // 2
-    for piece, texts in text_chunks(batches, limit=_CHUNK):
-        chunk = Chunk(texts)
-        rank = rolling_bytes(chunk.data, half)
-        lists = piece.column("open")
-        sizes = np.diff(lists.offsets.to_numpy())
-        start, count = (lists.flatten().field(i).to_numpy() for i in range(2))
-        text = np.repeat(np.repeat(np.arange(len(texts)), sizes), count)
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
-        place = chunk.starts[text] + at
+        windows = (anchors.listed_windows(piece.column("open"), chunk.starts) if "open" in piece.schema.names
+                   else anchors.all_windows(chunk.starts, chunk.ends, threshold))
+        start, *columns = anchors.runs(BYTE_NAMES[chunk.data], rolling_bytes(chunk.data, gram), windows, threshold)
+        text = np.searchsorted(chunk.ends, start)
         yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id").take(pa.array(text)), pa.array(at), pa.array(rank[place].view(np.int64)),
-             pa.array(rank[place + threshold - half].view(np.int64))], ["doc_id", "start", "rank", "next_rank"])
+            [piece.column("doc_id").take(pa.array(text)), pa.array(start - chunk.starts[text]),
+             *map(pa.array, columns)], ["doc_id", "start", "count", "anchor", "context"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,21 +67,8 @@ def repeated_ranges(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     Earlier means a smaller doc_id, or the same document and an earlier byte.
     Ranges may overlap.
     """
-    texts = docs.select("doc_id", "text")
-    found = texts.mapInArrow(lambda b: _runs(b, threshold), anchors.RUNS)
-    survivors = stored(anchors.shared_runs(found), "suffix-runs")
-    earliest = anchors.contexts(survivors)
-    whole = anchors.repeated_runs(survivors, earliest)
-    undecided = (anchors.open_runs(earliest).groupBy("doc_id")
-                 .agg(F.collect_list(F.struct("start", "count")).alias("open")))
-    ranked = (texts.join(undecided, "doc_id")
-              .mapInArrow(lambda b: _ranks(b, threshold), "doc_id long, start long, rank long, next_rank long"))
-    ranked = stored(ranked, "suffix-ranks")
-    first = ranked.groupBy("rank", "next_rank").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = (ranked.join(first, ["rank", "next_rank"]).where(F.struct("doc_id", "start") != F.col("first"))
-             .select("doc_id", "start", F.lit(1).alias("count")))
-    return whole.unionByName(later).select(
-        "doc_id", "start", (F.col("start") + F.col("count") + (threshold - 1)).alias("end"))
+    rounds = (threshold // 2, threshold * 9 // 10, threshold)
+    return anchors.repeated(docs.select("doc_id", "text"), lambda b, gram: _runs(b, gram, threshold), rounds, threshold)
 
 
 def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

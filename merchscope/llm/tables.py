@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from merchscope.session import run_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
@@ -19,9 +21,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then reread the files instead of computing ``df`` again, also
     after an executor is lost.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")  # the files replace what was shuffled for them
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def running_totals(df: DataFrame, keys: list[str], block: Column, order: list[Column],
