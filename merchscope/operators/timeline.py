@@ -87,6 +87,8 @@ def balanced_slice_micros(events: DataFrame, time_col: str = "timestamp") -> int
     span_us = max(int((stats["hi"] - stats["lo"]).total_seconds() * 1_000_000), 1)
     return max(1_000, int(span_us / max(stats["n"], 1) ** 0.5))
 
+_NO_SLICE = -(1 << 62)
+
 
 def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width: str = DEFAULT_SLICE) -> DataFrame:
     """Annotate every event with the merchant's state just before it.
@@ -120,7 +122,9 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
         raise ValueError(f"order must be {EVENT_ORDER!r} or {ARRIVAL_ORDER!r}")
     o = "timestamp" if order == EVENT_ORDER else "ingested_at"
     width = balanced_slice_micros(events, o) if slice_width == "auto" else interval_micros(slice_width)
-    ev = events.withColumn("_slice", slice_of(o, width))
+    # rows without an arrival time sort first, in a slice of their own
+    ev = events.withColumn("_slice", slice_of(o, width) if order == EVENT_ORDER
+                           else F.coalesce(slice_of(o, width), F.lit(_NO_SLICE)))
     is_rate = F.col("kind") == KIND_RATE
     position = F.struct(F.col(o), F.col("kind"), F.col("seq"))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchscope.functions.time import closing_tick, from_micros, interval_micros, slice_of
+from merchscope.functions.time import closing_tick, floor_div, from_micros, interval_micros, slice_of
 
 _M = "merchant_id"
 
@@ -40,8 +40,13 @@ def sliding_sum(df: DataFrame, value: str, size: str, slide: str, time_col: str
     if k == 1:
         return panes.select(key, F.col("_v").alias(out),
                             from_micros((F.col("_pane") + 1) * F.lit(slide_us)).alias("timestamp"))
-    ends = panes.select(key, "_v", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + k)).alias("_end"))
-    return (ends.groupBy(key, "_end").agg(F.sum("_v").alias(out))
+    # a pane's windows end in at most two blocks of k ends, so two copies of it are shuffled and the rest made there
+    first, last = F.col("_pane") + 1, F.col("_pane") + k
+    blocks = panes.select(key, "_pane", "_v", F.explode(F.sequence(
+        floor_div(first, k), floor_div(last, k))).alias("_block")).repartition(key, "_block")
+    ends = blocks.select(key, "_block", "_v", F.explode(F.sequence(
+        F.greatest(first, F.col("_block") * k), F.least(last, F.col("_block") * k + (k - 1)))).alias("_end"))
+    return (ends.groupBy(key, "_block", "_end").agg(F.sum("_v").alias(out))
             .select(key, out, from_micros(F.col("_end") * F.lit(slide_us)).alias("timestamp")))
 
 

@@ -16,13 +16,14 @@ outputs with suffixes ``""``, ``Hourly`` and ``Daily``.
 
 from __future__ import annotations
 
+import math
 import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchscope.functions.time import MICROS_PER_SECOND, from_micros, slice_of
+from merchscope.functions.time import MICROS_PER_SECOND, from_micros, interval_micros, slice_of
 from merchscope.operators import ledger as led
 from merchscope.operators.share import market_share
 from merchscope.operators.timeline import DEFAULT_SLICE, EVENT_ORDER, merchant_timeline, timeline_events
@@ -176,14 +177,14 @@ def market_share_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_erro
                      settings: Settings = Settings()) -> DataFrame:
     """All-time unit and revenue shares at every cadence; six outputs.
 
-    Successful sales are reduced once to per-(merchant, minute) unit and
-    revenue sums (written), and every cadence reads that small table: a
-    row at t lands on the same tick whether it is placed at t or at the
-    start of its minute, as long as each cadence is a whole number of minutes.
+    Successful sales are reduced once to unit and revenue sums per merchant
+    and minute, or a shorter step that divides every cadence (written), and
+    every cadence reads that small table: a row at t lands on the same tick
+    whether it is placed at t or at the start of its step.
     """
     prepare(spark)
     lg = read_checked_logs(spark, paths, out_dir, on_error, needed=(SALE_LOG,))
-    minute = 60 * MICROS_PER_SECOND
+    minute = math.gcd(60 * MICROS_PER_SECOND, *map(interval_micros, settings.share_cadences.values()))
     per_minute = _write(
         led.successful_sales(lg.sales)
         .groupBy(_M, slice_of("timestamp", minute).alias("_min"))
@@ -253,7 +254,7 @@ def full_backfill_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_err
     sliding_metrics_job(spark, paths, out_dir, "ignore", settings, holding_cost_path=hc)
     cumulative_metrics_job(spark, paths, out_dir, "ignore", settings, holding_cost_path=hc)
     market_share_job(spark, paths, out_dir, "ignore", settings)
-    return output_counts(spark, out_dir)
+    return output_counts(spark, out_dir, settings)
 
 
 def output_names(settings: Settings = Settings()) -> list[str]:

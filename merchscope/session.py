@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, created locally only if none is set."""
     d = spark.conf.get(_KEY, None) or spark.sparkContext.getConf().get(_KEY, None)
     if not d:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {_KEY} to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="merchscope-")
         spark.conf.set(_KEY, d)
         spark.sparkContext.setCheckpointDir(d)

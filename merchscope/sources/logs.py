@@ -14,12 +14,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from merchscope.schemas import LOG_SCHEMAS, payload_columns
 
 SALE_LOG, RESTOCK_LOG, RATE_LOG, TOPIC_MESSAGES = "sale_log", "restock_log", "rate_log", "topic_messages"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store Spark can read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of a folder as a stream, be it a single Parquet file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one log from Parquet with its declared schema (no inference)."""
     return spark.read.schema(LOG_SCHEMAS[name]).parquet(path)

@@ -84,8 +84,16 @@ _EPOCH_SECONDS_RANGE = (-62135596800, 253402300799)
 
 
 def parse_value(value: Column) -> Column:
-    """The message value as a VARIANT, or null if it is not JSON.  Surrounding white space is trimmed."""
-    return F.try_parse_json(F.regexp_replace(value, r"^\s+|\s+$", ""))
+    """The message value as a VARIANT, or null if it is not one JSON value.  Surrounding white space is trimmed.
+
+    The parser ignores what follows a value.  Enclosed in an object, a value
+    with more text after it breaks that object or adds members to it.
+    """
+    text = F.regexp_replace(value, r"^\s+|\s+$", "")
+    enclosed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"last":0}')))
+    members = F.map_keys(F.try_variant_get(enclosed, "$", "map<string,variant>"))
+    alone = (F.size(members) == 2) & F.array_contains(members, "last")
+    return F.when(alone, F.try_variant_get(enclosed, "$.value", "variant"))
 
 
 def _member(v: Column, name: str) -> Column:
