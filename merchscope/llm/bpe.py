@@ -35,7 +35,8 @@ _SETTLED = regex.compile("[\\x00-՗ऀ-௿‐-⁯₠-₿　-鿿"
 #: The same split for texts of common Latin characters only, where the faster standard module agrees on every class.
 _PLAIN = re.compile("[\\t\\n\\r -~\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f]*")
 _PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-_CACHED_WORDS = 1_000_000
+#: Words and pairs a task remembers; beyond that, those not met lately are forgotten.
+_CACHED_WORDS, _CACHED_PAIRS = 200_000, 500_000
 _CHUNK_CHARS = 1 << 20
 
 
@@ -71,6 +72,7 @@ class Codec:
         for b in self.ids:
             self._reach[b[:2]] = max(self._reach.get(b[:2], 1), len(b))
         self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         self._pairs: dict[int, bool] = {}
 
     def _learn_merges(self, merges: list[list[str]], raw: dict[str, bytes], size: int) -> None:
@@ -110,19 +112,18 @@ class Codec:
         ``<`` on the left and ``<=`` on the right.
         """
         ok = np.ones(len(a), bool)
-        for i in range(self._last[0].shape[1]):
-            x, x_end = self._last[0][a, i], self._last[1][a, i]
-            if not (x >= 0).any():
-                break
-            for j in range(self._first[0].shape[1]):
-                y, y_end = self._first[0][b, j], self._first[1][b, j]
-                both = (x >= 0) & (y >= 0)
-                if not both.any():
+        left = np.arange(len(a))
+        for x_all, x_ends in zip(self._last[0].T, self._last[1].T):
+            left = left[(x_all[a[left]] >= 0) & ok[left]]
+            at = left
+            for y_all, y_ends in zip(self._first[0].T, self._first[1].T):
+                at = at[(y_all[b[at]] >= 0) & ok[at]]
+                if not len(at):
                     break
-                key = np.where(both, x * self._size + y, -1)
-                at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-                rank = self._ranks[at]
-                ok &= ~((self._keys[at] == key) & (rank < x_end) & (rank <= y_end))
+                key = x_all[a[at]] * self._size + y_all[b[at]]
+                rule = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+                rank = self._ranks[rule]
+                ok[at] = ~((self._keys[rule] == key) & (rank < x_ends[a[at]]) & (rank <= y_ends[b[at]]))
         return ok
 
     def propose(self, word: bytes) -> list[int]:
@@ -140,6 +141,24 @@ class Codec:
     def merge(self, word: bytes) -> list[int]:
         """Tokens of a word by applying the merge rules in order of rank, leftmost first."""
         tokens = [self.ids[word[i:i + 1]] for i in range(len(word))]
+        return self._merge_short(tokens) if len(word) < 100 else self._merge_long(tokens)
+
+    def _merge_short(self, tokens: list[int]) -> list[int]:
+        """Finds each best rule by a look at all ranks, which is fastest for common words."""
+        rank, never = self.rank.get, self._never
+        ranks = [rank(p, never) for p in zip(tokens, tokens[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            tokens[i] = self.joined[tokens[i], tokens[i + 1]]
+            del tokens[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank((tokens[i - 1], tokens[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((tokens[i], tokens[i + 1]), never)
+        return tokens
+
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """Keeps the rules that apply in a queue, for words of any length."""
         after = [*range(1, len(tokens)), -1]
         before = [*range(-1, len(tokens) - 1)]
         queue = [(self.rank[p], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.rank]
@@ -159,8 +178,7 @@ class Codec:
         return [t for t in tokens if t >= 0]
 
     def _learn_words(self, words: set[str]) -> None:
-        if len(self._words) + len(words) > _CACHED_WORDS:
-            self._words.clear()
+        if len(self._pairs) > _CACHED_PAIRS:
             self._pairs.clear()
         words = list(words)
         raw = [w.encode() for w in words]
@@ -196,11 +214,12 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
         split = [self._split(t) for t in texts]
+        if len(self._words) > _CACHED_WORDS:
+            self._words, self._earlier = {}, self._words
         if new := set().union(*split) - self._words.keys():
-            self._learn_words(new - self.special.keys())
-            known = set().union(*split) - self.special.keys()
-            if missing := known - self._words.keys():  # the cache was emptied
-                self._learn_words(missing)
+            earlier = self._earlier
+            self._words.update((w, earlier[w]) for w in new & earlier.keys())
+            self._learn_words(new - earlier.keys() - self.special.keys())
             self._words.update((s, np.array([i], "<u4").tobytes()) for s, i in self.special.items())
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: UTF-8 bytes a chunk holds at most, unless one text alone is longer.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
