@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchscope.llm.bpe import count, decode, encode
+from merchscope.llm.bpe import count, encode_and_decode
 from merchscope.llm.decontamination import without_passages
 from merchscope.llm.exact_dedup import exact_groups
 from merchscope.llm.near_dedup import near_groups
@@ -44,7 +44,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them restores its text."""
-    both = decode(encode(docs.select("doc_id", "source", "lang", "text")))
+    both = encode_and_decode(docs.select("doc_id", "source", "lang", "text")).select("*", "encoded.*")
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return both.select("doc_id", "source", "lang", count().alias("n_tokens"), "tokens", restored.alias("restored"))
 

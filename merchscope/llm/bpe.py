@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -36,8 +37,8 @@ _SETTLED = regex.compile("[\\x00-՗ऀ-௿‐-⁯₠-₿　-鿿"
 _PLAIN = re.compile("[\\t\\n\\r -~\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f]*")
 _PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Words and pairs a task remembers; beyond that, those not met lately are forgotten.
-_CACHED_WORDS, _CACHED_PAIRS = 200_000, 500_000
-_CHUNK_CHARS = 1 << 20
+_CACHED_WORDS, _CACHED_PAIRS = 150_000, 200_000
+_CHUNK_CHARS = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:
@@ -240,14 +241,16 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _chunks(texts: list[str]):
-    start = size = 0
-    for i, t in enumerate(texts):
-        if i > start and size + len(t) > _CHUNK_CHARS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(t)
-    yield texts[start:]
+def _chunks(column: pa.Array) -> Iterator[list[str]]:
+    """Texts of a column, a few at a time; null is empty."""
+    texts, size = [], 0
+    for x in column:
+        texts.append(x.as_py() or "")
+        size += len(texts[-1])
+        if size > _CHUNK_CHARS:
+            yield texts
+            texts, size = [], 0
+    yield texts
 
 
 def encode(df: DataFrame, text: str = "text", tokens: str = "tokens", vocabulary: str | None = None) -> DataFrame:
@@ -259,8 +262,7 @@ def encode(df: DataFrame, text: str = "text", tokens: str = "tokens", vocabulary
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
         c = codec(vocabulary or vocabulary_path())
-        texts = [t or "" for t in column.to_pylist()]
-        return pa.array([x for part in _chunks(texts) for x in c.encode(part)], pa.binary())
+        return pa.array([x for part in _chunks(column) for x in c.encode(part)], pa.binary())
 
     # declared nondeterministic so that no plan evaluates it twice when several columns use the ids
     return df.withColumn(tokens, packed.asNondeterministic()(F.col(text)))
@@ -271,11 +273,27 @@ def decode(df: DataFrame, tokens: str = "tokens", text: str = "decoded", vocabul
     @F.arrow_udf("string")
     def unpacked(column: pa.Array) -> pa.Array:
         c = codec(vocabulary or vocabulary_path())
-        return pa.array([c.decode(x or b"") for x in column.to_pylist()], pa.string())
+        return pa.array([c.decode(x.as_py() or b"") for x in column], pa.string())
 
     return df.withColumn(text, unpacked(F.col(tokens)))
 
 
+def encode_and_decode(df: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """Add column ``encoded``, a struct of the ``tokens`` and the text ``decoded`` from them.
+
+    Gives what :func:`encode` and :func:`decode` give, in one pass: the tasks
+    then need one Python worker each, not two with a vocabulary of their own.
+    """
+    @F.arrow_udf("tokens binary, decoded string")
+    def both(column: pa.Array) -> pa.Array:
+        c = codec(vocabulary or vocabulary_path())
+        tokens = [x for part in _chunks(column) for x in c.encode(part)]
+        return pa.StructArray.from_arrays(
+            [pa.array(tokens, pa.binary()), pa.array(map(c.decode, tokens), pa.string())], ["tokens", "decoded"])
+
+    return df.withColumn("encoded", both.asNondeterministic()(F.col(text)))
+
+
 def count(tokens: str = "tokens"):
     """Number of ids in a packed column."""
     return (F.octet_length(tokens) / 4).cast("long")
@@ -283,7 +301,7 @@ def count(tokens: str = "tokens"):
 
 def encoding_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and of the decoded text."""
-    both = decode(encode(docs.select("doc_id", "text"), vocabulary=vocabulary), vocabulary=vocabulary)
+    both = encode_and_decode(docs.select("doc_id", "text"), vocabulary=vocabulary).select("doc_id", "encoded.*")
     return both.select("doc_id", count().alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -137,7 +137,7 @@ class TextEvidence:
         # each occurs in five or more of the sampled documents, which bounds their number
         self.names = np.array(sorted(r[0] for r in counts.where(clear).select("feature").collect()), np.int64)
         self.odds = np.zeros((len(self.names) + 1, len(TARGETS)))
-        self.offsets, self.rates = [0.0] * len(TARGETS), [(b + 0.5) / (total[0] + 1) for b in total[1:]]
+        self.offsets, self.rates = [0.0] * len(TARGETS), [(b + 0.5) / (total[0] + 10) for b in total[1:]]
         if not len(self.names):
             return
         rows = known.mapInArrow(self._present, "features binary, low_quality long, toxic long").collect()
