@@ -1,14 +1,10 @@
 """Removal of repeated passages of words.
 
-Texts are cut into reference blocks of ten words.  Every rolling window of
-another text is probed against them, and a hit counts once it extends to an
-exact repeat of the full passage length.
-
-Two things keep the number of probes near the number of repeats instead of the
-number of words.  Blocks are placed by content (see ``anchors``), so that a
-passage is cut alike wherever it occurs and windows without a counterpart never
-travel.  And a run of windows whose surroundings repeat as a whole is extended
-in one step, so only the ends of repeats are probed window by window.
+Every window of a passage's length is tied to the eight-word gram in it that
+has the least name, its anchor.  A passage thus gets the same anchors wherever
+it occurs, and windows whose anchor occurs only once are never looked up.
+Neighbouring windows with one anchor are first compared as a whole, with all
+they cover.  Only windows at the ends of repeats are then compared one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +22,7 @@ from merchscope.llm.tables import table
 
 #: Consecutive words that count as a repeated passage.
 PASSAGE = 20
-#: Words of the gram that places a block; shorter ones are common by chance, longer ones give more blocks.
+#: Words of an anchor; shorter ones are common by chance, longer ones change more often along a text.
 ANCHOR = 8
 
 
