@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ _SETTLED = regex.compile("[\\x00-՗ऀ-௿‐-⁯₠-₿　-鿿"
 #: The same split for texts of common Latin characters only, where the faster standard module agrees on every class.
 _PLAIN = re.compile("[\\t\\n\\r -~\\xa0-\\xb1\\xb4-\\xb8\\xba\\xbb\\xbf-\\u024f]*")
 _PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: Words and pairs a task remembers; beyond that, those not met lately are forgotten.
-_CACHED_WORDS, _CACHED_PAIRS = 150_000, 200_000
+#: Words a task remembers; beyond that, those not met lately are forgotten.
+_CACHED_WORDS = 150_000
+#: Bytes by which tokens are looked up before their whole length is tried.
+_PREFIX = 4
 _CHUNK_CHARS = 1 << 18
 
 
@@ -69,24 +72,28 @@ class Codec:
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") \
             if self.special else None
         self._learn_merges([m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]], raw, size)
-        self._reach: dict[bytes, int] = {}
+        lengths: dict[bytes, set[int]] = {}
         for b in self.ids:
-            self._reach[b[:2]] = max(self._reach.get(b[:2], 1), len(b))
+            lengths.setdefault(b[:_PREFIX], set()).add(len(b))
+        #: Lengths of the tokens that begin with the same few bytes, longest first.
+        self._lengths = {start: sorted(n, reverse=True) for start, n in lengths.items()}
         self._words: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
-        self._pairs: dict[int, bool] = {}
 
     def _learn_merges(self, merges: list[list[str]], raw: dict[str, bytes], size: int) -> None:
         self.rank: dict[tuple[int, int], int] = {}
         never = len(merges)
+        #: Token that the rule of each rank makes.
+        self.joined: list[int] = []
         left, right = np.full(size, -1), np.full(size, -1)
         made = np.full(size, never)
         for r, (a, b) in enumerate(merges):
             x, y = self.ids[raw[a]], self.ids[raw[b]]
             whole = self.ids[raw[a] + raw[b]]
             self.rank[x, y] = r
+            self.joined.append(whole)
             left[whole], right[whole], made[whole] = x, y, r
-        self.joined = {p: self.ids[self.bytes[p[0]] + self.bytes[p[1]]] for p in self.rank}
+        self._letters = [self.ids[bytes([b])] for b in range(256)]
         keys = np.array([a * size + b for a, b in self.rank], np.int64)
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], np.array(list(self.rank.values()))[order]
@@ -129,33 +136,38 @@ class Codec:
 
     def propose(self, word: bytes) -> list[int]:
         """Tokens of a word by greedy longest match."""
-        out, i, n, ids, reach = [], 0, len(word), self.ids, self._reach
-        while i < n:
-            for end in range(min(n, i + reach.get(word[i:i + 2], 1)), i, -1):
-                token = ids.get(word[i:end])
-                if token is not None:
+        out, i, ids, lengths = [], 0, self.ids.get, self._lengths.get
+        while start := word[i:i + _PREFIX]:
+            token = None
+            for size in lengths(start, ()):
+                part = word[i:i + size]
+                if len(part) == size and (token := ids(part)) is not None:
                     break
+            while token is None:  # no token is as long as the prefix
+                start = start[:-1]
+                token, size = ids(start), len(start)
             out.append(token)
-            i = end
+            i += size
         return out
 
     def merge(self, word: bytes) -> list[int]:
         """Tokens of a word by applying the merge rules in order of rank, leftmost first."""
-        tokens = [self.ids[word[i:i + 1]] for i in range(len(word))]
+        tokens = list(map(self._letters.__getitem__, word))
         return self._merge_short(tokens) if len(word) < 100 else self._merge_long(tokens)
 
     def _merge_short(self, tokens: list[int]) -> list[int]:
         """Finds each best rule by a look at all ranks, which is fastest for common words."""
-        rank, never = self.rank.get, self._never
-        ranks = [rank(p, never) for p in zip(tokens, tokens[1:])]
-        while ranks and (best := min(ranks)) < never:
+        rank, never, joined = self.rank.get, self._never, self.joined
+        ranks = list(map(rank, zip(tokens, tokens[1:]), repeat(never)))
+        ranks.append(never)
+        while (best := min(ranks)) < never:
             i = ranks.index(best)
-            tokens[i] = self.joined[tokens[i], tokens[i + 1]]
+            tokens[i] = token = joined[best]
             del tokens[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((tokens[i - 1], tokens[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((tokens[i], tokens[i + 1]), never)
+                ranks[i - 1] = rank((tokens[i - 1], token), never)
+            if i + 1 < len(tokens):
+                ranks[i] = rank((token, tokens[i + 1]), never)
         return tokens
 
     def _merge_long(self, tokens: list[int]) -> list[int]:
@@ -165,11 +177,11 @@ class Codec:
         queue = [(self.rank[p], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in self.rank]
         heapq.heapify(queue)
         while queue:
-            _, i, pair = heapq.heappop(queue)
+            rank, i, pair = heapq.heappop(queue)
             j = after[i]
             if j < 0 or (tokens[i], tokens[j]) != pair:
                 continue
-            tokens[i], tokens[j] = self.joined[pair], -1
+            tokens[i], tokens[j] = self.joined[rank], -1
             after[i], after[j] = after[j], -1
             if after[i] >= 0:
                 before[after[i]] = i
@@ -179,21 +191,19 @@ class Codec:
         return [t for t in tokens if t >= 0]
 
     def _learn_words(self, words: set[str]) -> None:
-        if len(self._pairs) > _CACHED_PAIRS:
-            self._pairs.clear()
         words = list(words)
         raw = [w.encode() for w in words]
-        proposed = [self.propose(w) for w in raw]
-        size = self._size
-        pairs = [[a * size + b for a, b in zip(p, p[1:])] for p in proposed]
-        if unknown := list({k for ks in pairs for k in ks} - self._pairs.keys()):
-            keys = np.array(unknown)
-            self._pairs.update(zip(unknown, self.compatible(keys // size, keys % size).tolist()))
-        holds = self._pairs.__getitem__
-        for word, b, tokens, ks in zip(words, raw, proposed, pairs):
-            if not all(map(holds, ks)):
-                tokens = self.merge(b)
-            self._words[word] = np.array(tokens, "<u4").tobytes()
+        tokens = [self.propose(w) for w in raw]
+        flat = np.fromiter(chain.from_iterable(tokens), np.int64)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, tokens), np.int64))
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        pairs, which = np.unique(flat[inner] * self._size + flat[inner + 1], return_inverse=True)
+        fails = ~self.compatible(pairs // self._size, pairs % self._size)
+        for i in np.unique(word[inner[fails[which]]]).tolist():
+            tokens[i] = self.merge(raw[i])
+        packed = np.fromiter(chain.from_iterable(tokens), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, tokens))]
+        self._words.update((w, packed[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
     def _split(self, text: str) -> list[str]:
         """Words of a text; special tokens stay whole."""
