@@ -22,7 +22,9 @@ from merchscope.plans import jobs
 from merchscope.sources.logs import RATE_LOG, RESTOCK_LOG, SALE_LOG
 
 
-def _paths(a) -> jobs.LogPaths:
+def _paths(spark: SparkSession, a) -> jobs.LogPaths:
+    if a.messages:
+        return jobs.logs_from_messages(spark, a.messages, os.path.join(a.out, "_decoded"), a.on_error)
     if a.logs:
         return jobs.LogPaths.in_dir(a.logs)
     return jobs.LogPaths(a.sales, a.orders, a.rates)
@@ -31,7 +33,8 @@ def _paths(a) -> jobs.LogPaths:
 def _settings(a) -> jobs.Settings:
     return jobs.Settings(
         minute_window=(a.minute_size, a.minute_slide), hour_window=(a.hour_size, a.hour_slide),
-        cumulative_every=a.every, order=a.order, slice_width=a.slice)
+        cumulative_every=a.every, order=a.order, slice_width=a.slice,
+        **({"share_cadences": dict(tick.split("=", 1) for tick in a.share_ticks)} if a.share_ticks else {}))
 
 
 def main(argv=None) -> None:
@@ -43,7 +46,7 @@ def main(argv=None) -> None:
     p.add_argument("--sales")
     p.add_argument("--orders")
     p.add_argument("--rates")
-    p.add_argument("--messages", help="raw message log (Parquet) for the ingest job")
+    p.add_argument("--messages", help="raw message log (Parquet): for the ingest job, or for a batch job instead of --logs")
     p.add_argument("--holding-cost", help="written holding-cost table to reuse in the profit jobs")
     p.add_argument("--out", required=True)
     p.add_argument("--on-error", default="fail", choices=["fail", "quarantine", "ignore"])
@@ -54,6 +57,8 @@ def main(argv=None) -> None:
     p.add_argument("--hour-size", default="1 hour")
     p.add_argument("--hour-slide", default="1 minute")
     p.add_argument("--every", default="1 minute", help="tick of the cumulative outputs")
+    p.add_argument("--share-ticks", nargs="*", metavar="SUFFIX=TICK",
+                   help="name suffix and tick of each market-share output, such as Hourly='1 hour'")
     p.add_argument("--outputs", nargs="*", default=["holding_cost", "inventory_level"],
                    help="outputs of the stream job")
     p.add_argument("--delay", default="48 hours", help="watermark delay of the stream job")
@@ -65,19 +70,19 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"merchscope-{a.job}").getOrCreate()
     s = _settings(a)
     if a.job == "holding-cost":
-        jobs.holding_cost_job(spark, _paths(a), a.out, a.on_error, s)
+        jobs.holding_cost_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "sliding":
-        jobs.sliding_metrics_job(spark, _paths(a), a.out, a.on_error, s, a.holding_cost)
+        jobs.sliding_metrics_job(spark, _paths(spark, a), a.out, a.on_error, s, a.holding_cost)
     elif a.job == "cumulative":
-        jobs.cumulative_metrics_job(spark, _paths(a), a.out, a.on_error, s, a.holding_cost)
+        jobs.cumulative_metrics_job(spark, _paths(spark, a), a.out, a.on_error, s, a.holding_cost)
     elif a.job == "market-share":
-        jobs.market_share_job(spark, _paths(a), a.out, a.on_error, s)
+        jobs.market_share_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "ingest":
         jobs.log_ingest_job(spark, a.messages, a.out, a.on_error)
     elif a.job == "backfill":
-        jobs.full_backfill_job(spark, _paths(a), a.out, a.on_error, s)
+        jobs.full_backfill_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "export":
-        jobs.metrics_export_job(spark, _paths(a), a.out, a.on_error, s)
+        jobs.metrics_export_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "stream":
         from merchscope.streaming.metrics import MetricsStream, arrivals, log_stream
 

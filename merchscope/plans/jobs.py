@@ -218,7 +218,7 @@ def log_ingest_job(spark: SparkSession, messages_path: str, out_dir: str, on_err
     prepare(spark)
     messages = read_log(spark, messages_path, TOPIC_MESSAGES)
     classified = msg.classify(messages)
-    staged = _write(classified.select("topic", "kafka_partition", "kafka_offset", "value", "reason",
+    staged = _write(classified.select("topic", "kafka_partition", "kafka_offset", "value", "reason", *msg.arrival(),
                                       *msg.typed_columns()), os.path.join(out_dir, "_staged"))
     counts = staged.groupBy("topic").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("valid"),
@@ -240,6 +240,23 @@ def log_ingest_job(spark: SparkSession, messages_path: str, out_dir: str, on_err
     return _write(counts, os.path.join(out_dir, "_counts"))
 
 
+def logs_from_messages(spark: SparkSession, messages_path: str, out_dir: str, on_error: str = "fail") -> LogPaths:
+    """Decode the raw topic log into the sale, restock and rate logs that the metrics jobs read.
+
+    Runs :func:`log_ingest_job` and writes its valid rows with their arrival
+    (``seq``, ``ingested_at``), so ties and arrival order are settled by the
+    messages' places in the topic log.
+    """
+    log_ingest_job(spark, messages_path, out_dir, on_error)
+    staged = spark.read.parquet(os.path.join(out_dir, "_staged")).where(F.col("reason").isNull())
+    folder = os.path.join(out_dir, "_logs")
+    for topic, name in (("buyOffer", SALE_LOG), ("producer", RESTOCK_LOG), ("holding_cost_rate", RATE_LOG)):
+        fields = [field_name for field_name, _ in msg.INPUT_TOPICS[topic]]
+        (staged.where(F.col("topic") == topic).select(*fields, "seq", "ingested_at")
+         .write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet")))
+    return LogPaths.in_dir(folder)
+
+
 # ------------------------------------------------------------------ all outputs
 
 def full_backfill_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str = "fail",

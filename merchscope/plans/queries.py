@@ -75,18 +75,9 @@ def ingest_holding_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.ingest_holding_costs(topic_messages(spark, data_dir))
 
 
-def decode_metric_messages(messages: DataFrame) -> DataFrame:
-    """All published metric messages of ``messages`` decoded into one long table tagged with its topic."""
-    out = None
-    for topic, df in msg.ingest_metrics(messages).items():
-        part = df.select(F.lit(topic).alias("topic"), "*")
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published metric messages found in the message log, decoded into typed rows."""
-    return decode_metric_messages(topic_messages(spark, data_dir))
+    return msg.ingest_metrics(topic_messages(spark, data_dir))
 
 
 def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,9 +249,26 @@ def ingest_holding_costs(messages: DataFrame) -> DataFrame:
     return decode_topic(messages, "holding_cost")
 
 
-def ingest_metrics(messages: DataFrame, topics: dict[str, str] = METRIC_TOPICS) -> dict[str, DataFrame]:
-    """Decode published metric messages back into typed rows, one DataFrame per output topic."""
-    return {topic: decode_topic(messages, topic, METRIC_RECORDS[record]) for topic, record in topics.items()}
+def ingest_metrics(messages: DataFrame, topics: dict[str, str] = METRIC_TOPICS) -> DataFrame:
+    """Decode published metric messages of all topics in one pass over the log.
+
+    Each row is tagged with its topic; fields that its record lacks are null.
+    """
+    fields = {topic: METRIC_RECORDS[record] for topic, record in topics.items()}
+    declared = [_value(name, kind) for name, kind in _kinds(fields).items()]
+    own = [F.when(F.col("topic").isin([t for t, f in fields.items() if name in dict(f)]), column).alias(name)
+           for name, column in zip(_kinds(fields), declared)]
+    return classify(messages, fields).select(_rows_where(
+        F.col("reason").isNull(), F.col("topic"), *own, F.col("kafka_partition"), F.col("kafka_offset")))
+
+
+def arrival(partition: str = "kafka_partition", offset: str = "kafka_offset", log_time: str = "log_time") -> list[Column]:
+    """``seq`` and ``ingested_at`` of a message, from its place in the log.
+
+    A replayed message keeps its place and so its ``seq``.  Partition numbers below 4,096 give distinct values.
+    """
+    seq = F.shiftleft(F.col(offset), 12) + F.col(partition)
+    return [seq.cast("long").alias("seq"), F.col(log_time).alias("ingested_at")]
 
 
 def parse_event_times(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from merchscope.plans import jobs
 from merchscope.plans import queries as q
 from merchscope.sources.logs import InvalidInputError, Logs
+from merchscope.sources.messages import ingest_metrics
 from tests.fixtures import at, logs_of, order, rate, sale
 
 
@@ -82,3 +83,38 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     main(["market-share", "--logs", os.path.join(data_root, "sf0.001"), "--out", out, "--on-error", "quarantine"])
     written = spark.read.parquet(os.path.join(out, "cumulativeRevenueBasedMarketshareHourly"))
     assert bag(written) == bag(q.revenue_share_hourly(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_raw_messages_feed_the_metrics_jobs_without_loss(spark, odd, tmp_path):
+    messages = os.path.join(odd, "topic_messages.parquet")
+    paths = jobs.logs_from_messages(spark, messages, str(tmp_path / "decoded"), "quarantine")
+    decoded = Logs.read(spark, paths.sales, paths.orders, paths.rates)
+    assert decoded.sales.where("seq IS NULL OR ingested_at IS NULL").count() == 0
+    assert decoded.sales.count() == q.ingest_sales(spark, odd).count()
+    rows = [jobs.holding_cost_job(spark, paths, str(tmp_path / o), settings=jobs.Settings(order=o)).count()
+            for o in ("event", "arrival")]
+    assert rows[0] == rows[1] > 0
+
+
+def test_command_line_takes_messages_and_share_ticks(spark, odd, tmp_path):
+    from merchscope.__main__ import main
+    main(["market-share", "--messages", os.path.join(odd, "topic_messages.parquet"), "--out", str(tmp_path),
+          "--on-error", "quarantine", "--share-ticks", "SixHours=6 hours"])
+    assert spark.read.parquet(str(tmp_path / "cumulativeAmountBasedMarketshareSixHours")).count() > 0
+    assert not (tmp_path / "cumulativeAmountBasedMarketshareHourly").exists()
+
+
+def test_published_metrics_are_read_back(spark):
+    records = {"profitPerHour": ("profit", "-1.500000000000"), "revenuePerHour": ("revenue", "2.250000"),
+               "inventory_level": ("level", "7"), "cumulativeRevenueBasedMarketshare": ("marketshare", "0.25"),
+               "holding_cost": ("cost", "0.000000000001")}
+    rows = [(topic, 0, i, '{"merchant_id": "M", "%s": %s, "timestamp": "2025-11-03T00:00:00Z"}' % record, None)
+            for i, (topic, record) in enumerate(records.items())]
+    rows.append(("profitPerHour", 0, 9, '{"merchant_id": "M"}', None))
+    log = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string, "
+                                      "log_time timestamp")
+    got = {r["topic"]: r.asDict() for r in ingest_metrics(log).collect()}
+    assert got.keys() == records.keys()
+    for topic, (field, value) in records.items():
+        assert float(got[topic][field]) == float(value)
+        assert all(got[topic][other] is None for other, _ in records.values() if other != field)
