@@ -68,16 +68,18 @@ def listed_windows(open_lists: pa.Array, first: np.ndarray) -> np.ndarray:
     return np.sort(expand(first[text] + start, count))
 
 
-def repeated(texts: DataFrame, find: Callable, grams: Sequence[int], window: int) -> DataFrame:
+def repeated(texts: DataFrame, find: Callable, grams: Sequence[int], window: int,
+             left: DataFrame | None = None) -> DataFrame:
     """Ranges (doc_id, start, end) covered by windows that also start earlier in the corpus.
 
     One round for each length in ``grams``, the last of which is the window
     itself.  ``find(batches, gram)`` yields runs from batches of doc_id, text
-    and, after the first round, the list ``open`` of windows still in question.
-    Each round drops unique windows, settles runs that repeat as a whole and
-    hands the others on.
+    and, except for a first round over all windows, the list ``open`` of windows
+    still in question.  ``left`` holds these lists if some windows are known to
+    be unique from the start.  Each round drops unique windows, settles runs
+    that repeat as a whole and hands the others on.
     """
-    settled, left = [], None
+    settled = []
     for gram in grams:
         source = texts if left is None else texts.join(left, "doc_id")
         found = source.mapInArrow(lambda batches, gram=gram: find(batches, gram), RUNS)
