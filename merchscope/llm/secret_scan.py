@@ -22,8 +22,11 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Kinds by form, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex")
-#: Strings that may be encoded random data, and the shortest value that counts as assigned.
-ENCODED, SHORTEST_VALUE = r"[A-Za-z0-9+/_-]{20,}", 6
+#: Strings that may be encoded random data.  Each pattern ends at the separators that only the other one's encodings
+#: have, so a token in a path or after hyphens is also tested without the words before it.
+ENCODED = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
+#: The shortest value that counts as assigned.
+SHORTEST_VALUE = 6
 #: Share of random strings among the rejected ones that is accepted.
 FALSE_DISCOVERIES = 0.05
 
@@ -123,13 +126,14 @@ def scan(docs: DataFrame) -> DataFrame:
     """Secrets of each document: arrays ``base`` (known forms) and ``added`` (random strings) of spans.
 
     A span has kind, start, end (code points, end exclusive) and value.  Added
-    spans do not overlap base ones.  A null text is empty.  Each row is scanned
+    spans do not overlap base ones, and none lies inside another.  A null text is empty.  Each row is scanned
     by itself, also if it repeats another.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(find(text, ASSIGN, "assign", 2), lambda s: F.char_length(s["value"]) >= SHORTEST_VALUE)
     base = F.concat(assigned, find(text, ACCESS, "access"), find(text, HEX, "hex"))
-    found = stored(docs.select("doc_id", base.alias("base"), find(text, ENCODED, "random").alias("encoded"),
+    encoded = F.array_union(*(find(text, pattern, "random") for pattern in ENCODED))
+    found = stored(docs.select("doc_id", base.alias("base"), encoded.alias("encoded"),
                                F.monotonically_increasing_id().alias("row")), "secrets")
     apart = F.filter("encoded", lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
     encoding, chance = randomness(F.col("span.value"))
@@ -140,8 +144,10 @@ def scan(docs: DataFrame) -> DataFrame:
                             F.floor(F.log(F.greatest("chance", F.lit(1e-30))) * 20).alias("step")), "random-strings")
     kept = (tested.join(_rejected_below(tested), "band", "left").where("last IS NULL OR step > last")
             .groupBy("row").agg(F.collect_list("span").alias("added")))
+    outer = F.filter("added", lambda s: ~F.exists("added", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])
+                                                  & (o["end"] - o["start"] > s["end"] - s["start"])))
     return found.join(kept, "row", "left").select(
-        "doc_id", "base", F.coalesce("added", F.array().cast(_SPANS)).alias("added"))
+        "doc_id", "base", F.coalesce(outer, F.array().cast(_SPANS)).alias("added"))
 
 
 def listed(spans: Column) -> Column:
