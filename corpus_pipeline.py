@@ -1,8 +1,9 @@
 """Turns a table of documents into token ids for training, in five stages.
 
 Each stage works on what the one before has kept.  Its result is written to the
-cluster's shared folder, so a lost executor costs one stage at most.  Documents
-are named by doc_id; rows without one cannot be followed and leave at the start.
+cluster's shared folder, so a lost executor costs one stage at most.  The first
+stage gives every row a key of its own, by which the next ones follow it, since
+a doc_id can be missing or stand for several texts in a merged corpus.
 """
 
 from __future__ import annotations
@@ -18,23 +19,32 @@ from merchscope.llm.quality import judge
 from merchscope.llm.tables import stored, table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, in the order of doc_id."""
+    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
+    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "documents")
+
+
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that stay by decisions whose doc_id is the row's key."""
+    kept = decisions.where("kept").select(F.col("doc_id").alias("row"))
+    return docs.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither of low quality nor toxic."""
-    return _kept(docs, judge(docs, table(spark, folder, "labels")))
+    docs = _keyed(docs)
+    return _kept(docs, judge(docs, table(spark, folder, "labels"), key="row"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the largest doc_id; repeated rows count once."""
-    return _kept(docs, exact_groups(docs, keep="largest")).dropDuplicates(["doc_id"])
+    """One document of each group of equal texts, the one with the largest doc_id."""
+    return _kept(docs, exact_groups(docs, doc_id="row", keep="largest"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    return _kept(docs, near_groups(docs))
+    return _kept(docs, near_groups(docs.select(F.col("row").alias("doc_id"), "text")))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

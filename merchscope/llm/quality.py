@@ -218,14 +218,16 @@ def site_priors(scores: DataFrame, rates: list[float]) -> DataFrame:
     return paths.select("host", "path", *(f"prior_{t}" for t in TARGETS))
 
 
-def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
+          key: str = "doc_id") -> DataFrame:
     """One row per document: probabilities of low quality and of toxicity, and whether it stays.
 
     Null and empty texts have only the evidence of their shape.  A null host or
     path is a site of its own.  Repeated rows are judged alike, each by itself.
+    Labels belong to a doc_id; the result's doc_id is the column ``key``.
     """
     evidence = TextEvidence(docs, labels)
-    sited = docs.select("doc_id", "text", F.col(host).cast("string").alias("host"),
+    sited = docs.select(F.col(key).alias("doc_id"), "text", F.col(host).cast("string").alias("host"),
                         F.col(path).cast("string").alias("path"))
     scores = stored(sited.mapInArrow(evidence.score, "doc_id long, host string, path string, "
                                      "low_quality double, toxic double"), "scores")
