@@ -4,7 +4,8 @@ Three kinds are known by their form: assigned passwords and tokens, access
 keys, and long hexadecimal strings.  Beyond them, every long unbroken string
 that could be encoded random data goes through a battery of randomness tests:
 a chi-squared test that its characters are uniform over the inferred
-encoding's alphabet, a runs test, and a test of serial correlation.  Strings
+encoding's alphabet, a runs test, a test of serial correlation, and the chance
+of so few digits.  Strings
 whose randomness is rejected are ordinary text; the rest is reported.  The
 level of rejection is set by false-discovery control among strings of like
 length, since short strings give the tests little to go by.
@@ -74,13 +75,14 @@ def _upper_tail(z: Column) -> Column:
 def randomness(value: Column) -> tuple[Column, Column]:
     """Inferred encoding of a string (null if none) and the chance that a random string looks as odd.
 
-    A string of letters alone, or with no more than one digit, is no encoding.
+    A string without letters is no encoding.
     """
-    encoding, alphabet = F.lit(None).cast("string"), F.lit(None).cast("string")
+    encoding, alphabet, share = F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("double")
     for name, (letters, pattern) in reversed(ENCODINGS.items()):
         encoding = F.when(value.rlike(pattern), name).otherwise(encoding)
         alphabet = F.when(value.rlike(pattern), letters).otherwise(alphabet)
-    encoding = F.when(value.rlike("[0-9][^0-9]*[0-9]") & value.rlike("[A-Za-z]"), encoding)
+        share = F.when(value.rlike(pattern), sum(map(str.isdigit, letters)) / len(letters)).otherwise(share)
+    encoding = F.when(value.rlike("[A-Za-z]"), encoding)
     n, k = F.char_length(value).cast("double"), F.char_length(alphabet).cast("double")
     code = F.transform(F.split(value, ""), lambda c: F.instr(alphabet, c).cast("double"))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
@@ -105,8 +107,19 @@ def randomness(value: Column) -> tuple[Column, Column]:
                               lambda a, b: a * b))
     serial = F.when(variance > 0, F.abs(lagged / variance) * F.sqrt(n)).otherwise(F.sqrt(n))
 
-    least = F.least(_upper_tail(chi), 2 * _upper_tail(runs), 2 * _upper_tail(serial))
-    return encoding, F.least(3 * least, F.lit(1.0))
+    # binomial: the chance of no digit, then of each further one from the one before, in logarithms
+    digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
+    none = F.struct((n * F.log(1 - share)).alias("log"), F.exp(n * F.log(1 - share)).alias("sum"))
+
+    def one_more(state: Column, i: Column) -> Column:
+        log = state["log"] + F.log((n - i + 1) / i * share / (1 - share))
+        return F.struct(log.alias("log"), (state["sum"] + F.exp(log)).alias("sum"))
+
+    few = F.when(digits == 0, none["sum"]).otherwise(
+        F.aggregate(F.sequence(F.lit(1), F.greatest(digits, F.lit(1))), none, one_more, lambda s: s["sum"]))
+
+    least = F.least(_upper_tail(chi), 2 * _upper_tail(runs), 2 * _upper_tail(serial), few)
+    return encoding, F.least(4 * least, F.lit(1.0))
 
 
 def _rejected_below(tested: DataFrame) -> DataFrame:
