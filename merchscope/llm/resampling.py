@@ -153,7 +153,7 @@ def ranked(scored: DataFrame, least_words: int = LEAST_WORDS, percent: int = PER
     """
     long_enough = F.col("n_words") >= least_words
     placed = stored(scored.orderBy(long_enough.desc(), F.desc("score"), "doc_id")
-                    .withColumn("_place", F.monotonically_increasing_id()), "scores")
+                    .withColumn("_place", F.monotonically_increasing_id()), "ranked-scores")
     part = F.shiftright("_place", 33)
     sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row a partition
@@ -175,7 +175,8 @@ def resample(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: s
     """
     gains = bucket_gains(bucket_counts(docs, text, max_words, buckets),
                          bucket_counts(target, target_text, max_words, buckets))
-    return ranked(scores(docs, gains, doc_id, text, max_words, seed), least_words, percent)
+    scored = stored(scores(docs, gains, doc_id, text, max_words, seed), "scores")  # sorting reads it twice
+    return ranked(scored, least_words, percent)
 
 
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
