@@ -22,13 +22,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from merchscope.functions.time import MICROS_PER_SECOND, from_micros, interval_micros, slice_of
 from merchscope.operators import ledger as led
 from merchscope.operators.share import market_share
 from merchscope.operators.timeline import DEFAULT_SLICE, EVENT_ORDER, merchant_timeline, timeline_events
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
-from merchscope.schemas import COST, HOLDING_COST, KIND_RATE, KIND_SEED, MONEY, PROFIT_SUM, REVENUE
+from merchscope.schemas import COST, HOLDING_COST, KIND_RATE, KIND_SEED, MESSAGE_PLACE, MONEY, PROFIT_SUM, REVENUE
 from merchscope.session import prepare
 from merchscope.sources import messages as msg
 from merchscope.sources.logs import (
@@ -52,10 +53,14 @@ class LogPaths:
     sales: str
     orders: str
     rates: str
+    seq_type: DataType | None = None  # if their ``seq`` is not a number
 
     @staticmethod
-    def in_dir(data_dir: str) -> "LogPaths":
-        return LogPaths(*(os.path.join(data_dir, f"{n}.parquet") for n in (SALE_LOG, RESTOCK_LOG, RATE_LOG)))
+    def in_dir(data_dir: str, seq_type: DataType | None = None) -> "LogPaths":
+        return LogPaths(*(os.path.join(data_dir, f"{n}.parquet") for n in (SALE_LOG, RESTOCK_LOG, RATE_LOG)), seq_type)
+
+    def read(self, spark: SparkSession) -> Logs:
+        return Logs.read(spark, self.sales, self.orders, self.rates, self.seq_type)
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def read_checked_logs(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str,
                       needed=(SALE_LOG, RESTOCK_LOG, RATE_LOG)) -> Logs:
     """Read the logs and apply the error policy; unused logs stay empty-free (read but untouched)."""
-    raw = Logs.read(spark, paths.sales, paths.orders, paths.rates)
+    raw = paths.read(spark)
     q = os.path.join(out_dir, "quarantine")
     return Logs(
         check_or_quarantine(raw.sales, SALE_LOG, on_error, q) if SALE_LOG in needed else raw.sales,
@@ -217,12 +222,11 @@ def log_ingest_job(spark: SparkSession, messages_path: str, out_dir: str, on_err
     """
     prepare(spark)
     messages = read_log(spark, messages_path, TOPIC_MESSAGES)
-    classified = msg.classify(messages)
-    staged = _write(classified.select("topic", "kafka_partition", "kafka_offset", "value", "reason", *msg.arrival(),
-                                      *msg.typed_columns()), os.path.join(out_dir, "_staged"))
-    counts = staged.groupBy("topic").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).cast("long").alias("invalid"))
+    staged = _write(msg.staged(messages), os.path.join(out_dir, "_staged"))
+    known = spark.createDataFrame([(t,) for t in INGEST_TABLES], "topic string")
+    counts = known.join(staged.groupBy("topic").agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("invalid")), "topic", "left").na.fill(0)
     if on_error == "fail":
         bad = staged.where(F.col("reason").isNotNull()).select("topic", "kafka_partition", "kafka_offset",
                                                                 "reason").limit(1).collect()
@@ -254,7 +258,7 @@ def logs_from_messages(spark: SparkSession, messages_path: str, out_dir: str, on
         fields = [field_name for field_name, _ in msg.INPUT_TOPICS[topic]]
         (staged.where(F.col("topic") == topic).select(*fields, "seq", "ingested_at")
          .write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet")))
-    return LogPaths.in_dir(folder)
+    return LogPaths.in_dir(folder, MESSAGE_PLACE)
 
 
 # ------------------------------------------------------------------ all outputs
@@ -289,9 +293,6 @@ def output_counts(spark: SparkSession, out_dir: str, settings: Settings = Settin
     return out
 
 
-_RECORD_OF_OUTPUT = {"inventory_level": "inventory_level", "holding_cost": "holding_cost"}
-
-
 def metrics_export_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str = "fail",
                        settings: Settings = Settings()) -> DataFrame:
     """Write every published result as one JSON message per row into a folder per output topic.
@@ -304,16 +305,47 @@ def metrics_export_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_er
     full_backfill_job(spark, paths, tables, on_error, settings)
     out = None
     for name in output_names(settings):
-        record = msg.METRIC_RECORDS[msg.METRIC_TOPICS.get(name, _RECORD_OF_OUTPUT.get(name, "marketshare"))]
         df = spark.read.parquet(os.path.join(tables, name))
         target = os.path.join(out_dir, "messages", name)
-        df.select(msg.to_message(df, record).alias("value")).write.mode("overwrite").text(target)
+        df.select(msg.message_of(df, name).alias("value")).write.mode("overwrite").text(target)
         part = spark.read.text(target).groupBy().count().select(F.lit(name).alias("topic"),
                                                                  F.col("count").alias("messages"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
+    """What each merchant has in each published output, to compare runs and systems.
+
+    One row per output and merchant: its number of ``messages``, the ``total``
+    of their values (exact until it becomes a double; null if all are null) and
+    the first and last timestamp.
+    """
+    out = None
+    for name, df in outputs.items():
+        value = next(c for c in df.columns if c not in (_M, "timestamp"))
+        part = df.groupBy(_M).agg(F.count(F.lit(1)).alias("messages"), F.sum(value).cast("double").alias("total"),
+                                  F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
+        part = part.select(F.lit(name).alias("output"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def message_metrics_job(spark: SparkSession, messages_path: str, out_dir: str, on_error: str = "fail",
+                        settings: Settings = Settings()) -> DataFrame:
+    """From the raw topic log to all fourteen published outputs; returns their control totals.
+
+    Decodes the messages, computes the outputs and writes each as JSON messages
+    to ``<out>/messages/<topic>``.  An invalid message fails the job by default,
+    or goes to the quarantine with its reason.  Holding-cost messages in the
+    log are an earlier run's output and are not used.
+    """
+    paths = logs_from_messages(spark, messages_path, os.path.join(out_dir, "decoded"), on_error)
+    metrics_export_job(spark, paths, out_dir, "ignore", settings)
+    return control_totals({name: spark.read.parquet(os.path.join(out_dir, "tables", name))
+                           for name in output_names(settings)})
+
+
 # ------------------------------------------------------------------ incremental holding cost
 
 def _position(prefix: str = "") -> F.Column:
@@ -350,7 +382,7 @@ def incremental_holding_cost(spark: SparkSession, new_logs: Logs, state_in: str
                  .groupBy(_M).agg(F.max_by(F.struct("timestamp", "level", "rate_after"), _last_position())
                                   .alias("_s"))
                  .select(_M, F.col("_s.timestamp").alias("timestamp"), F.lit(KIND_SEED).alias("kind"),
-                         F.lit(None).cast("long").alias("seq"), F.col("_s.level").alias("delta"),
+                         F.lit(None).cast(new.schema["seq"].dataType).alias("seq"), F.col("_s.level").alias("delta"),
                          F.col("_s.rate_after").cast(MONEY).alias("rate")))
         redo = tagged.where(F.col("_affected")).select(*new.columns)
         kept = kept.select(_M, "timestamp", "kind", "seq", "delta", "rate", "level", "step", "rate_after", "cost")

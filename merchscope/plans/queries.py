@@ -442,6 +442,13 @@ def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                    on_error="quarantine")
 
 
+def message_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fourteen outputs computed from the folder's raw message log and published; their control totals."""
+    from merchscope.plans import jobs
+    return jobs.message_metrics_job(spark, table_path(data_dir, TOPIC_MESSAGES), _job_dir(spark, "message_metrics_job"),
+                                    on_error="quarantine")
+
+
 # The instant at which the incremental jobs split the logs by arrival time.
 SPLIT_AT = "2025-11-17T00:00:00Z"
 

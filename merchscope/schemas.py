@@ -51,6 +51,13 @@ TOPIC_MESSAGES_SCHEMA = T.StructType([
     T.StructField("log_time", T.TimestampType()),
 ])
 
+# Arrival order of a record that came as a message: its place in the message log, in this order.
+MESSAGE_PLACE = T.StructType([
+    T.StructField("log_time", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+])
+
 LOG_SCHEMAS = {
     "sale_log": SALE_LOG_SCHEMA,
     "restock_log": RESTOCK_LOG_SCHEMA,

@@ -37,11 +37,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def prepare(spark: SparkSession) -> None:
     """Settings the jobs rely on: UTC session time and adaptive execution with skew handling.
 
+    JSON objects may repeat a member; its last value counts.
     Whole-stage code generation is also limited to functions the JVM's JIT
     still compiles (8000 bytes of bytecode): the message decoder checks many
     fields per row, and a larger fused function would run interpreted.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

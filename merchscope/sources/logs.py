@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from merchscope.schemas import LOG_SCHEMAS, payload_columns
 
@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make an empty file, in any store Spark can write."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).create(where, True).close()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of a folder as a stream, be it a single Parquet file or a folder of part files."""
@@ -40,9 +46,15 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one log from Parquet with its declared schema (no inference)."""
-    return spark.read.schema(LOG_SCHEMAS[name]).parquet(path)
+def read_log(spark: SparkSession, path: str, name: str, seq_type: DataType | None = None) -> DataFrame:
+    """Read one log from Parquet with its declared schema (no inference).
+
+    ``seq_type`` is the type of ``seq`` if that is not a number, as in logs decoded from messages.
+    """
+    schema = LOG_SCHEMAS[name]
+    if seq_type is not None:
+        schema = StructType([StructField("seq", seq_type) if f.name == "seq" else f for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,10 +71,11 @@ class Logs:
     rates: DataFrame
 
     @staticmethod
-    def read(spark: SparkSession, sale_path: str, restock_path: str, rate_path: str) -> "Logs":
-        return Logs(read_log(spark, sale_path, SALE_LOG),
-                    read_log(spark, restock_path, RESTOCK_LOG),
-                    read_log(spark, rate_path, RATE_LOG))
+    def read(spark: SparkSession, sale_path: str, restock_path: str, rate_path: str,
+             seq_type: DataType | None = None) -> "Logs":
+        return Logs(read_log(spark, sale_path, SALE_LOG, seq_type),
+                    read_log(spark, restock_path, RESTOCK_LOG, seq_type),
+                    read_log(spark, rate_path, RATE_LOG, seq_type))
 
     @staticmethod
     def from_dir(spark: SparkSession, data_dir: str) -> "Logs":

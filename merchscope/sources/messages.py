@@ -10,6 +10,7 @@ a number belongs are told apart from real values -- all inside the JVM.
 Validity, first failing rule wins:
 
 - ``not_json``: value, trimmed, is null, empty or not a complete JSON object
+  (a member that is repeated counts with its last value)
 - ``missing_field``: a declared field is absent or JSON null
 - ``bad_type``: a string field is not a JSON string, money is not a JSON
   number (or does not fit its decimal type), an id is not a 64-bit JSON
@@ -86,14 +87,14 @@ _EPOCH_SECONDS_RANGE = (-62135596800, 253402300799)
 def parse_value(value: Column) -> Column:
     """The message value as a VARIANT, or null if it is not one JSON value.  Surrounding white space is trimmed.
 
-    The parser ignores what follows a value.  Enclosed in an object, a value
-    with more text after it breaks that object or adds members to it.
+    The parser ignores what follows a value.  So the text is put into an array,
+    with its own hash as the last element: more text after the value breaks the
+    array or moves the hash, and no text can hold its own hash.
     """
-    text = F.regexp_replace(value, r"^\s+|\s+$", "")
-    enclosed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"last":0}')))
-    members = F.map_keys(F.try_variant_get(enclosed, "$", "map<string,variant>"))
-    alone = (F.size(members) == 2) & F.array_contains(members, "last")
-    return F.when(alone, F.try_variant_get(enclosed, "$.value", "variant"))
+    text = F.btrim(value, F.lit(" \t\n\x0b\f\r"))
+    mark = F.xxhash64(value)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(enclosed, "$[1]", "bigint") == mark, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def _member(v: Column, name: str) -> Column:
@@ -262,13 +263,21 @@ def ingest_metrics(messages: DataFrame, topics: dict[str, str] = METRIC_TOPICS)
         F.col("reason").isNull(), F.col("topic"), *own, F.col("kafka_partition"), F.col("kafka_offset")))
 
 
-def arrival(partition: str = "kafka_partition", offset: str = "kafka_offset", log_time: str = "log_time") -> list[Column]:
+def arrival() -> list[Column]:
     """``seq`` and ``ingested_at`` of a message, from its place in the log.
 
-    A replayed message keeps its place and so its ``seq``.  Partition numbers below 4,096 give distinct values.
+    A replayed message keeps its place and so its ``seq``.
     """
-    seq = F.shiftleft(F.col(offset), 12) + F.col(partition)
-    return [seq.cast("long").alias("seq"), F.col(log_time).alias("ingested_at")]
+    return [F.struct("log_time", "kafka_partition", "kafka_offset").alias("seq"), F.col("log_time").alias("ingested_at")]
+
+
+def staged(messages: DataFrame) -> DataFrame:
+    """Every message of the four input topics with its reason, its arrival and every declared field typed.
+
+    The messages are parsed once; typed tables and the quarantine are projections of the stored result.
+    """
+    return classify(messages).select("topic", "kafka_partition", "kafka_offset", "value", "reason", *arrival(),
+                                     *typed_columns())
 
 
 def parse_event_times(messages: DataFrame) -> DataFrame:
@@ -312,3 +321,15 @@ def export_holding_costs(costs: DataFrame) -> DataFrame:
     """Holding-cost rows with their JSON message in ``value``, as the profit jobs read them back."""
     return costs.select("merchant_id", "cost", "timestamp",
                         to_message(costs, METRIC_RECORDS["holding_cost"]).alias("value"))
+
+
+def message_of(df: DataFrame, topic: str) -> Column:
+    """The JSON message of each row of a published output, by the record its topic carries."""
+    return to_message(df, METRIC_RECORDS[METRIC_TOPICS.get(topic, "marketshare")])
+
+
+def read_messages(values: DataFrame, topic: str) -> DataFrame:
+    """Rows of a published output from its messages (column ``value``), as :func:`message_of` wrote them."""
+    record = METRIC_RECORDS[METRIC_TOPICS.get(topic, "marketshare")]
+    schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in record)
+    return values.select(F.from_json("value", schema).alias("_r")).select("_r.*")

@@ -88,7 +88,7 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
 def test_raw_messages_feed_the_metrics_jobs_without_loss(spark, odd, tmp_path):
     messages = os.path.join(odd, "topic_messages.parquet")
     paths = jobs.logs_from_messages(spark, messages, str(tmp_path / "decoded"), "quarantine")
-    decoded = Logs.read(spark, paths.sales, paths.orders, paths.rates)
+    decoded = paths.read(spark)
     assert decoded.sales.where("seq IS NULL OR ingested_at IS NULL").count() == 0
     assert decoded.sales.count() == q.ingest_sales(spark, odd).count()
     rows = [jobs.holding_cost_job(spark, paths, str(tmp_path / o), settings=jobs.Settings(order=o)).count()

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from merchscope.plans import queries as q
+from merchscope.session import prepare
 from merchscope.sources import messages as msg
 from merchscope.sources.logs import TOPIC_MESSAGES
 
@@ -18,17 +19,6 @@ TS = re.compile(r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))
 EPOCH = datetime(1970, 1, 1)
 
 
-class _Dup(ValueError):
-    pass
-
-
-def _pairs(items):
-    keys = [k for k, _ in items]
-    if len(keys) != len(set(keys)):
-        raise _Dup()
-    return dict(items)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -38,9 +28,8 @@ def parse(value):
     if value is None or not value.strip(" \t\r\n"):
         return None
     try:
-        obj = json.loads(value.strip(" \t\r\n"), parse_float=Decimal, object_pairs_hook=_pairs,
-                         parse_constant=_reject_constant)
-    except (ValueError, _Dup):
+        obj = json.loads(value.strip(" \t\r\n"), parse_float=Decimal, parse_constant=_reject_constant)
+    except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
 
@@ -168,6 +157,7 @@ def test_event_time_forms(spark):
 
 
 def test_reasons_in_order(spark):
+    prepare(spark)
     base = {"offer_id": 1, "merchant_id": "A", "amount": 2, "price": 10.5, "http_code": 200,
             "timestamp": "2024-01-01T00:00:35Z"}
 
@@ -192,6 +182,12 @@ def test_reasons_in_order(spark):
         "numeric_merchant": with_(merchant_id=7),
         "bad_ts": with_(timestamp="2024-01-01"),
         "missing_and_bad_type": with_(amount=KeyError, price="x"),
+        "more_text": with_() + " more",
+        "more_members": with_() + ',"last":0} more',
+        "more_elements": with_() + ",1] more",
+        "two_objects": with_() + "," + with_(),
+        "repeated_member": with_()[:-1] + ', "amount": 3}',
+        "padded": " \t\r\n" + with_() + "\n",
     }
     data = [("buyOffer", 0, i, v) for i, v in enumerate(values.values())] + [("buyOffer", 0, 99, None),
                                                                              ("buyOffer", 0, 98, "  ")]
@@ -201,7 +197,8 @@ def test_reasons_in_order(spark):
     assert {names[k] if k < len(names) else k: v for k, v in got.items()} == {
         "trunc": "not_json", "missing": "missing_field", "null": "missing_field", "quoted_price": "bad_type",
         "fraction_amount": "bad_type", "big_amount": "bad_type", "numeric_merchant": "bad_type",
-        "bad_ts": "bad_timestamp", "missing_and_bad_type": "missing_field", 99: "not_json", 98: "not_json"}
+        "bad_ts": "bad_timestamp", "missing_and_bad_type": "missing_field",
+        "more_text": "not_json", "more_members": "not_json", "more_elements": "not_json", "two_objects": "not_json", 99: "not_json", 98: "not_json"}
 
 
 def test_money_rounds_half_away_from_zero(spark):
