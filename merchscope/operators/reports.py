@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchscope.functions.money import negate, share
-from merchscope.functions.time import interval_micros, micros, slice_of, utc_day
-from merchscope.operators.ledger import successful_sales
-from merchscope.operators.timeline import timeline_events
-from merchscope.schemas import COST, PROFIT_SUM, REVENUE
+from merchscope.functions.money import negate, share, storage_cost
+from merchscope.functions.time import elapsed_millis, interval_micros, micros, slice_of, utc_day
+from merchscope.operators.ledger import SUCCESS, successful_sales
+from merchscope.operators.timeline import DEFAULT_SLICE, EVENT_ORDER, cash_events, merchant_timeline, timeline_events
+from merchscope.schemas import COST, KIND_SALE, MONEY, PROFIT_SUM, REVENUE
 
 _M = "merchant_id"
 
@@ -180,3 +180,54 @@ def merchant_skew_report(sales: DataFrame, orders: DataFrame, rates: DataFrame,
         F.sum("_n").alias("events"), F.count(F.lit(1)).alias("slices"), F.max("_n").alias("busiest_slice_events"))
     return per.select(_M, "sales", "orders", "rate_changes", "events", share(F.col("events"), total).alias("event_share"),
                       "slices", "busiest_slice_events")
+
+
+def lost_sales_report(sales: DataFrame, orders: DataFrame, slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """What failed purchases cost each merchant, by the marketplace's answer, and how many lacked stock.
+
+    Failed purchases stand on the merchant's timeline as events that read the
+    stock but leave it as it is, placed among its sales by (timestamp, seq).
+    Returns merchant_id, http_code, purchases, units, lost_revenue, unserved
+    (purchases of more units than were in stock) and unserved_revenue.
+    """
+    failed = sales.where(F.col("http_code") != SUCCESS).select(
+        "merchant_id", "timestamp", F.lit(KIND_SALE).alias("kind"), "seq", _zero_long().alias("delta"),
+        F.lit(None).cast(MONEY).alias("rate"), "http_code", F.col("amount").cast("long").alias("units"),
+        (F.col("price") * F.col("amount")).cast(REVENUE).alias("value"))
+    events = timeline_events(sales, orders, None).unionByName(failed, allowMissingColumns=True)
+    asked = merchant_timeline(events, EVENT_ORDER, slice_width).where(F.col("http_code").isNotNull())
+    unserved = F.col("prev_level") < F.col("units")
+    nothing = F.lit(0).cast(REVENUE)
+    return asked.groupBy(_M, "http_code").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("units").alias("units"),
+        F.sum("value").cast(REVENUE).alias("lost_revenue"), F.count_if(unserved).alias("unserved"),
+        F.sum(F.when(unserved, F.col("value")).otherwise(nothing)).cast(REVENUE).alias("unserved_revenue"))
+
+
+def replay_impact_report(sales: DataFrame, orders: DataFrame, rates: DataFrame,
+                         slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """How far replayed rows distort each merchant's revenue, profit and stock.
+
+    Rows of one log with the same ``seq`` are copies, and become one event with
+    their number.  One timeline carries both stocks, with and without copies.  A
+    copy has its original's time, so it costs nothing itself and changes neither
+    the rate in force nor the time between other events; each event's holding
+    cost without copies follows from the second stock.  Returns merchant_id,
+    copies, and the excess of revenue, profit and level over what they are
+    without copies; merchants without copies have zeros.
+    """
+    events = cash_events(sales, orders, rates).groupBy(_M, "timestamp", "kind", "seq").agg(
+        (F.count(F.lit(1)) - 1).alias("copies"), F.first("delta").alias("once"), F.first("rate").alias("rate"),
+        F.first("cash").alias("cash"))
+    extra = F.col("once") * F.col("copies")
+    events = events.withColumn("delta", F.col("once") + extra).withColumn("extra", extra)
+    tl = merchant_timeline(events, EVENT_ORDER, slice_width, also=("extra",))
+    millis = elapsed_millis(micros("stamp"), micros("prev_stamp"))
+    cost_once = storage_cost(F.col("prev_level") - F.col("prev_extra"), F.col("prev_rate"), millis)
+    more_cost = F.when(F.col("prev_stamp").isNull(), F.lit(0)).otherwise(F.col("cost") - cost_once).cast(COST)
+    more_cash = F.coalesce(F.col("cash") * F.col("copies"), F.lit(0)).cast(COST)
+    return tl.groupBy(_M).agg(
+        F.sum("copies").alias("copies"),
+        F.sum(F.when(F.col("kind") == KIND_SALE, more_cash).otherwise(F.lit(0).cast(COST))).cast(REVENUE).alias("revenue_excess"),
+        F.sum((more_cash - more_cost).cast(COST)).cast(PROFIT_SUM).alias("profit_excess"),
+        F.sum("extra").alias("level_excess"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from merchscope.functions.money import storage_cost
 from merchscope.functions.time import elapsed_millis, interval_micros, micros, slice_of
 from merchscope.operators.ledger import successful_sales
-from merchscope.schemas import KIND_NAMES, KIND_ORDER, KIND_RATE, KIND_SALE, MONEY
+from merchscope.schemas import COST, KIND_NAMES, KIND_ORDER, KIND_RATE, KIND_SALE, MONEY
 
 DEFAULT_SLICE = "10 seconds"
 EVENT_ORDER, ARRIVAL_ORDER = "event", "arrival"
@@ -64,6 +64,21 @@ def timeline_events(sales: DataFrame | None, orders: DataFrame | None, rates: Da
     return out
 
 
+def cash_events(sales: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Timeline events with the cash each one moves: a sale's revenue, minus an order's bill, null for a rate."""
+    none_money = F.lit(None).cast(MONEY)
+    return (
+        rates.select(_M, "timestamp", F.lit(KIND_RATE).alias("kind"), "seq", F.lit(0).cast("long").alias("delta"),
+                     F.col("rate").cast(MONEY).alias("rate"), F.lit(None).cast(COST).alias("cash"))
+        .unionByName(orders.select(_M, "timestamp", F.lit(KIND_ORDER).alias("kind"), "seq",
+                                   F.col("quantity").cast("long").alias("delta"), none_money.alias("rate"),
+                                   (-F.col("billing_amount")).cast(COST).alias("cash")))
+        .unionByName(successful_sales(sales).select(
+            _M, "timestamp", F.lit(KIND_SALE).alias("kind"), "seq", (-F.col("amount").cast("long")).alias("delta"),
+            none_money.alias("rate"), (F.col("price") * F.col("amount")).cast(COST).alias("cash")))
+    )
+
+
 def kind_name(kind: Column) -> Column:
     expr = None
     for code, name in KIND_NAMES.items():
@@ -90,7 +105,8 @@ def balanced_slice_micros(events: DataFrame, time_col: str = "timestamp") -> int
 _NO_SLICE = -(1 << 62)
 
 
-def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width: str = DEFAULT_SLICE) -> DataFrame:
+def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width: str = DEFAULT_SLICE,
+                      also: tuple[str, ...] = ()) -> DataFrame:
     """Annotate every event with the merchant's state just before it.
 
     ``order="event"`` orders each merchant's events by (timestamp, kind,
@@ -111,6 +127,9 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
     - ``step``: the event's place in its slice, which orders exact copies
       (equal timestamp, kind and seq) the way their running values were taken
 
+    ``also`` names further whole-number columns; ``prev_<name>`` is the sum of
+    each over the earlier events, so that one pass can carry several stocks.
+
     ``slice_width="auto"`` sizes slices from the data (see
     :func:`balanced_slice_micros`); use it when one merchant is very hot.
 
@@ -134,6 +153,7 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
         F.max_by("rate", F.when(F.col("rate").isNotNull(), position)).alias("_s_rate"),
         F.max(F.when(~is_rate, F.col("timestamp"))).alias("_s_move_max"),
         F.max_by(F.struct(F.col("kind").alias("k"), F.col("timestamp").alias("t")), position).alias("_s_last"),
+        *(F.sum(c).alias(f"_s_{c}") for c in also),
     )
 
     # 2. opening state of each slice from the slices before it
@@ -148,6 +168,7 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
         F.last("_s_rate", ignorenulls=True).over(before).alias("_open_rate"),
         F.max("_s_move_max").over(before).alias("_open_move_max"),
         F.lag(last_stamp).over(ws).alias("_open_stamp"),
+        *(F.sum(f"_s_{c}").over(before).alias(f"_open_{c}") for c in also),
     )
 
     # 3. running state inside each slice
@@ -167,6 +188,8 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
         F.coalesce(F.last("rate", ignorenulls=True).over(prior), F.col("_open_rate"),
                    F.lit(0).cast(MONEY)).alias("prev_rate"),
         stamp.alias("stamp"),
+        *((F.coalesce(f"_open_{c}", F.lit(0)) + F.coalesce(F.sum(c).over(prior), F.lit(0))).alias(f"prev_{c}")
+          for c in also),
     )
     step = step.withColumn("prev_stamp", F.coalesce(F.lag("stamp").over(w), F.col("_open_stamp"))) \
         .withColumn("step", F.row_number().over(w))
@@ -178,4 +201,5 @@ def merchant_timeline(events: DataFrame, order: str = EVENT_ORDER, slice_width:
         "prev_rate", "stamp", "prev_stamp", "step",
         F.when(F.col("prev_stamp").isNull(), F.lit(0).cast("decimal(28,12)"))
         .otherwise(storage_cost(F.col("prev_level"), F.col("prev_rate"), millis)).alias("cost"),
+        *(f"prev_{c}" for c in also),
     )

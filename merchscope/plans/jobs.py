@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType
 
 from merchscope.functions.time import MICROS_PER_SECOND, from_micros, interval_micros, slice_of
 from merchscope.operators import ledger as led
+from merchscope.operators.margin import realised_margin
 from merchscope.operators.share import market_share
 from merchscope.operators.timeline import DEFAULT_SLICE, EVENT_ORDER, merchant_timeline, timeline_events
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
@@ -176,6 +177,28 @@ def cumulative_metrics_job(spark: SparkSession, paths: LogPaths, out_dir: str, o
                                        "timestamp")))
 
 
+# ------------------------------------------------------------------ realised margin
+
+def realised_margin_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str = "fail",
+                        settings: Settings = Settings()) -> DataFrame:
+    """Selling price minus purchase price of the units sold, for every successful sale.
+
+    Writes ``margin`` (one row per sale), ``marginPerMinute`` and
+    ``marginPerHour`` (sliding windows) and ``cumulativeMargin`` (all-time
+    margin at every tick) under ``out_dir``; returns the margin table.
+    """
+    prepare(spark)
+    lg = read_checked_logs(spark, paths, out_dir, on_error, needed=(SALE_LOG, RESTOCK_LOG))
+    rows = _write(realised_margin(lg.sales, lg.orders), os.path.join(out_dir, "margin"))
+    outputs = {"marginPerMinute": sliding_sum(rows, "margin", *settings.minute_window),
+               "marginPerHour": sliding_sum(rows, "margin", *settings.hour_window),
+               "cumulativeMargin": cumulative_snapshots(rows, "margin", settings.cumulative_every)}
+    for name, df in outputs.items():
+        df.select(_M, F.col("margin").cast(REVENUE).alias("margin"), "timestamp").write.mode("overwrite").parquet(
+            os.path.join(out_dir, name))
+    return rows
+
+
 # ------------------------------------------------------------------ market share
 
 def market_share_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str = "fail",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from merchscope.functions.time import closing_tick, interval_micros
 from merchscope.operators import inventory as inv
-from merchscope.operators import ledger, reports, stock
+from merchscope.operators import ledger, margin, offers, reports, stock
 from merchscope.operators.share import market_share
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
 from merchscope.schemas import PROFIT_SUM, REVENUE
@@ -489,3 +489,27 @@ def merchant_skew_report(spark: SparkSession, data_dir: str, slice_width: str =
     """Per merchant: timeline events by kind, share of all events, occupied slices and busiest slice."""
     lg = logs(spark, data_dir)
     return reports.merchant_skew_report(lg.sales, lg.orders, lg.rates, slice_width)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each offer sold in the hour before and the hour after every change of its price."""
+    return offers.price_change_effect(logs(spark, data_dir).sales)
+
+
+def lost_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed purchases by merchant and answer: their worth, and how many the stock could not have served."""
+    lg = logs(spark, data_dir)
+    return reports.lost_sales_report(lg.sales, lg.orders)
+
+
+def replay_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far replayed log rows distort each merchant's revenue, profit and stock."""
+    lg = logs(spark, data_dir)
+    return reports.replay_impact_report(lg.sales, lg.orders, lg.rates)
+
+
+def realised_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin job over the folder's logs: each sale's purchase cost and realised margin."""
+    from merchscope.plans import jobs
+    return jobs.realised_margin_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "realised_margin_job"),
+                                    on_error="quarantine")

@@ -540,3 +540,81 @@ SELECT merchant_id, CAST(sales AS BIGINT) AS sales, CAST(orders AS BIGINT) AS or
 FROM per"""
 
 BY_QUERY["merchant_skew_report"] = MERCHANT_SKEW_REPORT
+
+REALISED_MARGIN = f"""{LOGS},
+bought AS (
+  SELECT merchant_id, unit_price, quantity AS units, sum(quantity) OVER w AS upto
+  FROM valid_orders WHERE quantity > 0
+  WINDOW w AS (PARTITION BY merchant_id ORDER BY "timestamp", seq ROWS UNBOUNDED PRECEDING)
+),
+sold AS (
+  SELECT merchant_id, seq, "timestamp", price, greatest(amount, 0) AS units, sum(greatest(amount, 0)) OVER w AS upto,
+    row_number() OVER w AS row
+  FROM ok_sales WINDOW w AS (PARTITION BY merchant_id ORDER BY "timestamp", seq ROWS UNBOUNDED PRECEDING)
+),
+matched AS (
+  SELECT s.merchant_id, s.seq, s."timestamp", s.price, s.row, b.unit_price,
+    CASE WHEN b.units IS NULL THEN 0
+         ELSE greatest(least(s.upto, b.upto) - greatest(s.upto - s.units, b.upto - b.units), 0) END AS n
+  FROM sold s LEFT JOIN bought b
+    ON s.merchant_id = b.merchant_id AND b.upto > s.upto - s.units AND b.upto - b.units < s.upto
+)
+SELECT merchant_id, seq, "timestamp", CAST(coalesce(sum(n), 0) AS BIGINT) AS covered,
+  CAST(coalesce(sum(CAST(n AS DECIMAL(18,0)) * unit_price), 0) AS DECIMAL(38,6)) AS purchase_cost,
+  CAST(coalesce(sum(CAST(n AS DECIMAL(18,0)) * (price - unit_price)), 0) AS DECIMAL(38,6)) AS margin
+FROM matched GROUP BY merchant_id, seq, "timestamp", row"""
+
+PRICE_CHANGE_EFFECT = f"""{LOGS},
+priced AS (
+  SELECT *, lag(price) OVER (PARTITION BY offer_id ORDER BY "timestamp", seq) AS old_price,
+    sum(amount) OVER (PARTITION BY offer_id ORDER BY epoch_us("timestamp")
+                      RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING) AS before,
+    sum(amount) OVER (PARTITION BY offer_id ORDER BY epoch_us("timestamp")
+                      RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS after
+  FROM ok_sales
+)
+SELECT offer_id, seq, "timestamp", old_price, price AS new_price, CAST(coalesce(before, 0) AS BIGINT) AS units_before,
+  CAST(after AS BIGINT) AS units_after
+FROM priced WHERE old_price <> price"""
+
+LOST_SALES_REPORT = f"""{LOGS},
+events AS (
+  SELECT merchant_id, "timestamp" AS ts, 1 AS kind, seq, CAST(quantity AS BIGINT) AS delta, NULL AS http_code,
+    NULL AS amount, NULL AS price FROM valid_orders
+  UNION ALL
+  SELECT merchant_id, "timestamp", 2, seq, CASE WHEN http_code = 200 THEN -amount ELSE 0 END,
+    CASE WHEN http_code <> 200 THEN http_code END, amount, price FROM valid_sales
+),
+levels AS (
+  SELECT *, coalesce(sum(delta) OVER (PARTITION BY merchant_id ORDER BY ts, kind, seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stock
+  FROM events
+)
+SELECT merchant_id, http_code, count(*) AS purchases, CAST(sum(amount) AS BIGINT) AS units,
+  CAST(sum(amount * price) AS DECIMAL(38,6)) AS lost_revenue, count(*) FILTER (stock < amount) AS unserved,
+  CAST(coalesce(sum(amount * price) FILTER (stock < amount), 0) AS DECIMAL(38,6)) AS unserved_revenue
+FROM levels WHERE http_code IS NOT NULL GROUP BY ALL"""
+
+
+def _once(sql: str) -> str:
+    """The same SQL over logs without copies: one row per seq."""
+    for log in ("sale_log", "restock_log", "rate_log"):
+        sql = sql.replace(f"FROM {log}", f"FROM (SELECT DISTINCT ON (seq) * FROM {log})")
+    return sql
+
+
+REPLAY_IMPACT_REPORT = f"""WITH every AS ({MERCHANT_SCOREBOARD}), once AS ({_once(MERCHANT_SCOREBOARD)}),
+copies AS (
+  SELECT merchant_id, count(*) - count(DISTINCT (kind, seq)) AS n FROM ({WITH_COSTS} SELECT * FROM events) GROUP BY 1
+)
+SELECT merchant_id, n AS copies, CAST(every.revenue - once.revenue AS DECIMAL(38,6)) AS revenue_excess,
+  CAST(every.profit - once.profit AS DECIMAL(38,12)) AS profit_excess,
+  CAST(every.level - once.level AS BIGINT) AS level_excess
+FROM every JOIN once USING (merchant_id) JOIN copies USING (merchant_id)"""
+
+BY_QUERY |= {
+    "realised_margin_job": REALISED_MARGIN,
+    "price_change_effect": PRICE_CHANGE_EFFECT,
+    "lost_sales_report": LOST_SALES_REPORT,
+    "replay_impact_report": REPLAY_IMPACT_REPORT,
+}
