@@ -513,3 +513,9 @@ def realised_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from merchscope.plans import jobs
     return jobs.realised_margin_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "realised_margin_job"),
                                     on_error="quarantine")
+
+
+def statement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statements kept night by night over the folder's logs: every version that late rows bring about."""
+    from merchscope.plans import history, jobs
+    return history.statement_history_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "statement_history_job"))

@@ -612,7 +612,62 @@ SELECT merchant_id, n AS copies, CAST(every.revenue - once.revenue AS DECIMAL(38
   CAST(every.level - once.level AS BIGINT) AS level_excess
 FROM every JOIN once USING (merchant_id) JOIN copies USING (merchant_id)"""
 
+STATEMENT_HISTORY = f"""{LOGS},
+{EVENTS.strip()},
+arrived AS (
+  SELECT ingested_at FROM sale_log UNION ALL SELECT ingested_at FROM restock_log UNION ALL SELECT ingested_at FROM rate_log
+),
+nights AS (
+  SELECT unnest(range(min(epoch_us(ingested_at)) // 86400000000 + 1, max(epoch_us(ingested_at)) // 86400000000 + 2))
+    * 86400000000 AS night FROM arrived
+),
+cash AS (
+  SELECT merchant_id, "timestamp" AS ts, ingested_at, 2 AS kind, seq, price * amount AS cash FROM ok_sales
+  UNION ALL
+  SELECT merchant_id, "timestamp", ingested_at, 1, seq, -billing_amount FROM valid_orders
+),
+moneys AS (
+  SELECT night, merchant_id, epoch_us(ts) // 86400000000 AS d, sum(cash) FILTER (kind = 2) AS revenue,
+    -sum(cash) FILTER (kind = 1) AS bills
+  FROM cash JOIN nights ON epoch_us(ingested_at) < night GROUP BY ALL
+),
+known AS (SELECT night, events.* FROM events JOIN nights ON epoch_us(ingested_at) < night),
+placed AS (
+  SELECT *, sum(delta) OVER w - delta AS before, epoch_us(ts) AS us, lag(epoch_us(ts)) OVER w AS prev_us,
+    coalesce(last_value(rate IGNORE NULLS) OVER (PARTITION BY night, merchant_id ORDER BY ts, kind, seq
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS r
+  FROM known WINDOW w AS (PARTITION BY night, merchant_id ORDER BY ts, kind, seq ROWS UNBOUNDED PRECEDING)
+),
+costed AS (
+  SELECT *, CAST(before AS HUGEINT) * CAST(r * 1000000 AS HUGEINT) * ((us - coalesce(prev_us, us)) // 1000) * 1000000 AS n
+  FROM placed
+),
+daily AS (
+  SELECT night, merchant_id, us // 86400000000 AS d, CAST(coalesce(-sum(delta) FILTER (kind = 2), 0) AS BIGINT) AS units_sold,
+    CAST(coalesce(sum(delta) FILTER (kind = 1), 0) AS BIGINT) AS units_ordered,
+    CAST(sum(sign(n) * ((abs(n) + 30000) // 60000)) AS HUGEINT) AS cost
+  FROM costed GROUP BY ALL
+),
+statements AS (
+  SELECT night, merchant_id, d, units_sold, CAST(coalesce(revenue, 0) AS DECIMAL(38,6)) AS revenue, units_ordered,
+    CAST(coalesce(bills, 0) AS DECIMAL(38,6)) AS bills, cost,
+    CAST(sum(units_ordered - units_sold) OVER (PARTITION BY night, merchant_id ORDER BY d) AS BIGINT) AS closing_level
+  FROM daily LEFT JOIN moneys USING (night, merchant_id, d)
+),
+versions AS (
+  SELECT *, lag((units_sold, revenue, units_ordered, bills, cost, closing_level))
+    OVER (PARTITION BY merchant_id, d ORDER BY night) AS old
+  FROM statements
+)
+SELECT make_timestamptz(night) AS as_of, merchant_id, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day, units_sold,
+  revenue, units_ordered, bills, CAST(CAST(cost AS DECIMAL(38,0)) * 0.000000000001 AS DECIMAL(38,12)) AS holding_cost,
+  CAST(CAST(revenue - bills AS DECIMAL(38,12)) - CAST(CAST(cost AS DECIMAL(38,0)) * 0.000000000001 AS DECIMAL(38,12))
+       AS DECIMAL(38,12)) AS profit, closing_level
+FROM versions
+WHERE old IS NULL OR old <> (units_sold, revenue, units_ordered, bills, cost, closing_level)"""
+
 BY_QUERY |= {
+    "statement_history_job": STATEMENT_HISTORY,
     "realised_margin_job": REALISED_MARGIN,
     "price_change_effect": PRICE_CHANGE_EFFECT,
     "lost_sales_report": LOST_SALES_REPORT,
