@@ -51,6 +51,11 @@ def _totals():
     ]
 
 
+def merchant_totals(sales: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Sums over everything a merchant did: units, revenue, bills, holding cost and profit."""
+    return _activity(sales, orders, costs).groupBy(_M).agg(*_totals())
+
+
 def merchant_daily_statement(sales: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Per merchant and UTC day with any event: units, revenue, bills, holding cost, profit, closing stock.
 
@@ -67,7 +72,7 @@ def merchant_daily_statement(sales: DataFrame, orders: DataFrame, costs: DataFra
 
 def merchant_scoreboard(sales: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Final standing of every merchant: totals, closing stock and final market shares."""
-    per = _activity(sales, orders, costs).groupBy(_M).agg(*_totals())
+    per = merchant_totals(sales, orders, costs)
     # market totals straight from the sales: one scalar subquery that does not rerun the timeline
     ok = successful_sales(sales)
     grand = ok.select(F.struct(F.sum(F.col("amount").cast("long")).alias("u"),
@@ -85,7 +90,7 @@ def ledger_balance_check(sales: DataFrame, orders: DataFrame, costs: DataFrame,
 
     The profit side sums the ledger independently of the other three sums.
     """
-    parts = _activity(sales, orders, costs).groupBy(_M).agg(*_totals()).drop("profit")
+    parts = merchant_totals(sales, orders, costs).drop("profit")
     profit = ledger.groupBy(_M).agg(F.sum("profit").cast(PROFIT_SUM).alias("profit"))
     d = "decimal(32,12)"
     expected = (F.col("revenue").cast(d) - F.col("bills").cast(d)) - F.col("holding_cost").cast(d)

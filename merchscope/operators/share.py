@@ -18,14 +18,16 @@ from merchscope.operators.windows import cumulative_snapshots
 _M = "merchant_id"
 
 
-def market_share(weights: DataFrame, weight: str | Column, every: str, horizon: Column | None = None) -> DataFrame:
+def market_share(weights: DataFrame, weight: str | Column, every: str, horizon: Column | None = None,
+                 within: tuple[str, ...] = ()) -> DataFrame:
     """Share of every merchant at every tick from its first through the horizon.
 
     ``weights`` has merchant_id and timestamp; ``weight`` is a column name
-    or expression (units, revenue, signed profit, ...).
+    or expression (units, revenue, signed profit, ...).  With ``within``,
+    shares are taken among the merchants that agree in these columns.
     """
     w = weights.select(_M, "timestamp", (F.col(weight) if isinstance(weight, str) else weight).alias("_weight"))
     snaps = cumulative_snapshots(w, "_weight", every, horizon)
-    per_tick = Window.partitionBy("timestamp")
+    per_tick = Window.partitionBy(*within, "timestamp")
     return snaps.select(_M, share(F.col("_weight"), F.sum("_weight").over(per_tick)).alias("marketshare"),
                         "timestamp")

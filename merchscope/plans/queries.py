@@ -10,6 +10,8 @@ quarantine them instead.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -519,3 +521,14 @@ def statement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statements kept night by night over the folder's logs: every version that late rows bring about."""
     from merchscope.plans import history, jobs
     return history.statement_history_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "statement_history_job"))
+
+
+# The start times of the simulation runs that the logs hold.
+RUN_STARTS = ("2025-11-03T00:00Z", "2025-11-10T09:30Z", "2025-11-17T18:00Z", "2025-11-26T12:00Z")
+
+
+def run_comparison_job(spark: SparkSession, data_dir: str, starts: tuple[str, ...] = RUN_STARTS) -> DataFrame:
+    """Final standing of every merchant in each simulation run of the folder's logs."""
+    from merchscope.plans import jobs, runs
+    return runs.run_comparison_job(spark, jobs.LogPaths.in_dir(data_dir), _job_dir(spark, "run_comparison_job"),
+                                   [datetime.fromisoformat(s) for s in starts], on_error="quarantine")

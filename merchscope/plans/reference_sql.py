@@ -666,7 +666,20 @@ SELECT make_timestamptz(night) AS as_of, merchant_id, CAST(DATE '1970-01-01' + C
 FROM versions
 WHERE old IS NULL OR old <> (units_sold, revenue, units_ordered, bills, cost, closing_level)"""
 
+def _between(sql: str, start: str, end: str) -> str:
+    """The same SQL over the rows of one stretch of time."""
+    for log in ("sale_log", "restock_log", "rate_log"):
+        sql = sql.replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE \"timestamp\" >= '{start}' AND \"timestamp\" < '{end}')")
+    return sql
+
+
+_RUNS = ("2025-11-03 00:00+00", "2025-11-10 09:30+00", "2025-11-17 18:00+00", "2025-11-26 12:00+00", "infinity")
+RUN_COMPARISON = "\nUNION ALL\n".join(
+    f"SELECT TIMESTAMPTZ '{start}' AS run, * FROM ({_between(MERCHANT_SCOREBOARD, start, end)})"
+    for start, end in zip(_RUNS, _RUNS[1:]))
+
 BY_QUERY |= {
+    "run_comparison_job": RUN_COMPARISON,
     "statement_history_job": STATEMENT_HISTORY,
     "realised_margin_job": REALISED_MARGIN,
     "price_change_effect": PRICE_CHANGE_EFFECT,
