@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from merchscope.llm.fingerprints import Spans
 from merchscope.llm.tables import stored
 
-RUNS = "doc_id long, start long, count long, anchor long, context long"
+#: Identifies a text in all steps: different texts can share a doc_id in a merged corpus.
+KEY = "struct<id: long, text: long>"
+RUNS = f"doc_id {KEY}, start long, count long, anchor long, context long"
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
@@ -51,6 +53,12 @@ def runs(names: np.ndarray, grams: np.ndarray, starts: np.ndarray, window: int)
     return start, count, grams[place[new]].view(np.int64), context.view(np.int64)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, with the hash of the text joined to its doc_id."""
+    own = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))
+    return docs.select(own.alias("doc_id"), "text")
+
+
 def all_windows(first: np.ndarray, last: np.ndarray, window: int) -> np.ndarray:
     """Places of all windows that lie within one text, for texts that hold the items [first, last)."""
     return expand(first, np.maximum(last - first - window + 1, 0))
@@ -72,6 +80,8 @@ def repeated(texts: DataFrame, find: Callable, grams: Sequence[int], window: int
              left: DataFrame | None = None) -> DataFrame:
     """Ranges (doc_id, start, end) covered by windows that also start earlier in the corpus.
 
+    ``texts`` and the ranges have the doc_id of :func:`told_apart`.
+
     One round for each length in ``grams``, the last of which is the window
     itself.  ``find(batches, gram)`` yields runs from batches of doc_id, text
     and, except for a first round over all windows, the list ``open`` of windows

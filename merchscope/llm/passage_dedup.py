@@ -98,7 +98,7 @@ def passages_in_question(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     probes = texts.mapInArrow(lambda b: _probes(b, block, passage, 1 + size // _BUCKET), "bucket long, names binary")
     repeated = stored(probes.groupBy("bucket").applyInArrow(_repeated_names, "name long"), "repeated-blocks")
-    index = texts.mapInArrow(lambda b: _index(b, block, passage), "doc_id long, start long, count long, name long")
+    index = texts.mapInArrow(lambda b: _index(b, block, passage), f"doc_id {anchors.KEY}, start long, count long, name long")
     return stored(index.join(repeated, "name", "left_semi").groupBy("doc_id")
                   .agg(F.collect_set(F.struct("start", "count")).alias("open")), "open-passages")
 
@@ -134,9 +134,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
 
-def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
-    """Word ranges (doc_id, start, end) covered by passages of ``passage`` words that also start earlier."""
-    texts, rounds = docs.select("doc_id", "text"), (min(ANCHOR, passage), passage)
+def repeated_passages(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """Word ranges (doc_id, start, end) covered by passages of ``passage`` words that also start earlier.
+
+    ``texts`` comes from :func:`merchscope.llm.anchors.told_apart`.
+    """
+    rounds = (min(ANCHOR, passage), passage)
     return anchors.repeated(texts, lambda b, gram: _runs(b, gram, passage), rounds, passage,
                             passages_in_question(texts, passage))
 
@@ -146,13 +149,14 @@ def remove_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
 
     Columns: doc_id, n_words, n_removed and ``kept`` (the other words, joined
     by single spaces).  Words end at ASCII white space.  Null texts have none,
-    shorter texts than a passage lose none.  Rows that repeat a doc_id with its
-    text are no copies of each other, and rows without a doc_id stay whole.
+    shorter texts than a passage lose none.  Different texts under one doc_id
+    are documents of their own.  Rows that repeat a doc_id with its text are no
+    copies of each other, and rows without a doc_id stay whole.
     """
-    texts = docs.select("doc_id", "text")
-    ranges = (repeated_passages(texts.where("doc_id IS NOT NULL"), passage).groupBy("doc_id")
+    texts = anchors.told_apart(docs)
+    ranges = (repeated_passages(texts.where("doc_id.id IS NOT NULL"), passage).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges, "doc_id", "left").select(F.col("doc_id.id").alias("doc_id"), "text", "ranges").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -61,14 +61,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def repeated_ranges(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def repeated_ranges(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Byte ranges (doc_id, start, end) covered by strings of ``threshold`` bytes that also start earlier.
 
     Earlier means a smaller doc_id, or the same document and an earlier byte.
-    Ranges may overlap.
+    Ranges may overlap.  ``texts`` comes from :func:`merchscope.llm.anchors.told_apart`.
     """
     rounds = (threshold // 2, threshold * 9 // 10, threshold)
-    return anchors.repeated(docs.select("doc_id", "text"), lambda b, gram: _runs(b, gram, threshold), rounds, threshold)
+    return anchors.repeated(texts, lambda b, gram: _runs(b, gram, threshold), rounds, threshold)
 
 
 def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -77,13 +77,14 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     Columns: doc_id, n_bytes, ``removed`` (the removed ranges of bytes, in
     order) and ``kept`` (the other bytes, binary since a cut may part a
     character).  Null texts are empty, texts shorter than the threshold stay
-    whole.  doc_id names a document: rows that repeat one with the same text
-    do not count as copies of each other, and rows without one stay whole.
+    whole.  Different texts under one doc_id are documents of their own.  Rows
+    that repeat a doc_id with its text do not count as copies of each other, and
+    rows without one stay whole.
     """
-    texts = docs.select("doc_id", "text")
-    ranges = (repeated_ranges(texts.where("doc_id IS NOT NULL"), threshold).groupBy("doc_id")
+    texts = anchors.told_apart(docs)
+    ranges = (repeated_ranges(texts.where("doc_id.id IS NOT NULL"), threshold).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges, "doc_id", "left").select(F.col("doc_id.id").alias("doc_id"), "text", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
