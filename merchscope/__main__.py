@@ -5,6 +5,7 @@ Examples::
     python -m merchscope holding-cost --logs /data/logs --out /data/out --on-error quarantine
     python -m merchscope sliding --sales s.parquet --orders o.parquet --rates r.parquet --out /data/out
     python -m merchscope ingest --messages /data/topic_messages.parquet --out /data/decoded
+    python -m merchscope nightly --logs /data/arrived-today --out /data/statements --as-of 2025-11-04T00:00Z
     python -m merchscope stream --logs /data/incoming --out /data/live --outputs holding_cost profit
 
 ``--logs`` names a folder with sale_log.parquet, restock_log.parquet and
@@ -15,11 +16,15 @@ from __future__ import annotations
 
 import argparse
 import os
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from merchscope.plans import jobs
+from merchscope.plans.history import StatementHistory
+from merchscope.session import prepare
 from merchscope.sources.logs import RATE_LOG, RESTOCK_LOG, SALE_LOG
+from merchscope.sources.text_lines import text_log_ingest_job
 
 
 def _paths(spark: SparkSession, a) -> jobs.LogPaths:
@@ -41,12 +46,14 @@ def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="merchscope", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=["holding-cost", "sliding", "cumulative", "market-share", "ingest", "backfill",
-                                   "export", "stream"])
+                                   "export", "margin", "message-metrics", "text-ingest", "nightly", "stream"])
     p.add_argument("--logs", help="folder with the three log tables")
     p.add_argument("--sales")
     p.add_argument("--orders")
     p.add_argument("--rates")
     p.add_argument("--messages", help="raw message log (Parquet): for the ingest job, or for a batch job instead of --logs")
+    p.add_argument("--text-logs", help="folder of text files with a message per line, for the text-ingest job")
+    p.add_argument("--as-of", type=datetime.fromisoformat, help="when the rows of the nightly job were complete")
     p.add_argument("--holding-cost", help="written holding-cost table to reuse in the profit jobs")
     p.add_argument("--out", required=True)
     p.add_argument("--on-error", default="fail", choices=["fail", "quarantine", "ignore"])
@@ -83,6 +90,16 @@ def main(argv=None) -> None:
         jobs.full_backfill_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "export":
         jobs.metrics_export_job(spark, _paths(spark, a), a.out, a.on_error, s)
+    elif a.job == "margin":
+        jobs.realised_margin_job(spark, _paths(spark, a), a.out, a.on_error, s)
+    elif a.job == "message-metrics":
+        jobs.message_metrics_job(spark, a.messages, a.out, a.on_error, s)
+    elif a.job == "text-ingest":
+        prepare(spark)
+        text_log_ingest_job(spark, a.text_logs, a.out)
+    elif a.job == "nightly":
+        prepare(spark)
+        StatementHistory(spark, a.out, a.slice).run(_paths(spark, a).read(spark), a.as_of)
     elif a.job == "stream":
         from merchscope.streaming.metrics import MetricsStream, arrivals, log_stream
 
