@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from merchscope.llm.fingerprints import LOWER, BYTE_NAMES, Chunk, Spans, byte_class, mix, text_chunks
 from merchscope.llm.tables import stored, table
@@ -173,8 +174,14 @@ class TextEvidence:
             text, at = self._known(texts)
             scores = [pa.array(np.bincount(text, self.odds[at, i], len(texts)) + self.offsets[i])
                       for i in range(len(TARGETS))]
-            yield pa.RecordBatch.from_arrays([piece.column(c) for c in ("doc_id", "host", "path")] + scores,
-                                             ["doc_id", "host", "path", *TARGETS])
+            carried = [c for c in piece.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([piece.column(c) for c in carried] + scores, [*carried, *TARGETS])
+
+    def score_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """As ``score``, for batches whose column row holds the text among all other columns."""
+        texts = (pa.RecordBatch.from_arrays([b.column("row").field("text"), *b.columns], ["text", *b.schema.names])
+                 for b in batches)
+        return self.score(texts)
 
 
 def _logit(p: Column) -> Column:
@@ -218,6 +225,16 @@ def site_priors(scores: DataFrame, rates: list[float]) -> DataFrame:
     return paths.select("host", "path", *(f"prior_{t}" for t in TARGETS))
 
 
+def _decided(scores: DataFrame, priors: DataFrame) -> DataFrame:
+    """Probabilities and decisions from scores and the priors of their sites; other columns stay."""
+    priors = priors.withColumnsRenamed({"host": "_host", "path": "_path"})
+    same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
+    judged = scores.join(priors, same, "left").select(
+        *(c for c in scores.columns if c not in TARGETS),
+        *(_chance(F.col(t), F.col(f"prior_{t}")).alias(f"p_{t}") for t in TARGETS))
+    return judged.withColumn("kept", F.greatest(*(f"p_{t}" for t in TARGETS)) < REJECT)
+
+
 def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
           key: str = "doc_id") -> DataFrame:
     """One row per document: probabilities of low quality and of toxicity, and whether it stays.
@@ -231,11 +248,25 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
                         F.col(path).cast("string").alias("path"))
     scores = stored(sited.mapInArrow(evidence.score, "doc_id long, host string, path string, "
                                      "low_quality double, toxic double"), "scores")
-    priors = site_priors(scores, evidence.rates).withColumnsRenamed({"host": "_host", "path": "_path"})
-    same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
-    judged = scores.join(priors, same, "left").select(
-        "doc_id", "host", "path", *(_chance(F.col(t), F.col(f"prior_{t}")).alias(f"p_{t}") for t in TARGETS))
-    return judged.withColumn("kept", F.greatest(*(f"p_{t}" for t in TARGETS)) < REJECT)
+    return _decided(scores, site_priors(scores, evidence.rates))
+
+
+def accepted(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    Texts are scored twice, for the sites' priors and for the decisions, so
+    that none is written or shuffled in between.
+    """
+    evidence = TextEvidence(docs, labels)
+    site = F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
+    scores = docs.select("text", *site).mapInArrow(
+        evidence.score, "host string, path string, low_quality double, toxic double")
+    priors = site_priors(scores, evidence.rates)
+    row = T.StructType([T.StructField("row", docs.schema)])
+    for name, kind in (("host", "string"), ("path", "string"), *((t, "double") for t in TARGETS)):
+        row = row.add(name, kind)
+    rows = docs.select(F.struct("*").alias("row"), *site).mapInArrow(evidence.score_rows, row)
+    return _decided(rows, priors).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
