@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchscope.llm.fingerprints import LETTER_WORD, Chunk, merged, text_chunks
+from merchscope.llm.fingerprints import LETTER_WORD, Chunk, merged, mix, rolling, text_chunks
 from merchscope.llm.tables import table
 
 #: Consecutive words that count as contamination; a shorter item counts as a whole.
 WINDOW = 10
-#: Words by which suffixes are sorted; longer matches are reported as this long.
+#: Words by which suffixes are sorted; how far a match goes on beyond them is found afterwards.
 DEPTH = 64
+#: Positions of a text that are sorted at once, which bounds the memory for their keys.
+SORTED = 1 << 15
 #: UTF-8 bytes of test items that are sent to the tasks at once.
 BLOCK_BYTES = 16 << 20
 
@@ -45,6 +47,21 @@ def _keys(ranks: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
     return np.where(words, words * 2 + 1, 0).astype(">u4").view(f"S{4 * depth}").ravel()
 
 
+def _longest_common(text: np.ndarray, items: np.ndarray, length: int) -> int:
+    """Length of the longest run of words in both, at least ``length``; a rank of zero equals nothing."""
+    # zeros get a name of their own on each side
+    text, items = (mix(np.where(x, x, -i).astype(np.uint64)) for i, x in ((1, text), (2, items)))
+    beyond = min(len(text), len(items)) + 1
+    step = length
+    while length + 1 < beyond:
+        tried = min(length + step, beyond - 1)
+        if np.isin(rolling(items, tried), rolling(text, tried)).any():
+            length, step = tried, 2 * step
+        else:
+            beyond, step = tried, max((tried - length) // 2, 1)
+    return length
+
+
 class TestItems:
     """A block of test items, ready to be searched for."""
 
@@ -69,7 +86,8 @@ class TestItems:
         self.windows: dict[int, tuple] = {}
         if not starts:
             return
-        ranks = np.concatenate(ranks).astype(np.int64)
+        self.begins = words.first + np.arange(len(items))
+        self.ranks = ranks = np.concatenate(ranks).astype(np.int64)
         starts, lengths, owner = map(np.concatenate, (starts, lengths, owner))
         for m in np.unique(lengths):
             mine = lengths == m
@@ -92,48 +110,54 @@ class TestItems:
         first = words.first + np.arange(len(chunk.texts))
         found = [[int(b - a), [], [], [], 0] for a, b in zip(words.first, words.last)]
         known = np.append(0, np.cumsum(ranks > 0))
-        for m, (whole, bounds, owner, suffixes) in self.windows.items():
+        for m, (_, bounds, owner, _) in self.windows.items():
             places = np.flatnonzero(known[m:] - known[:-m] == m)
-            if not len(places):
-                continue
-            keys = _keys(ranks, places, DEPTH if m == WINDOW else m)
-            order = np.argsort(keys, kind="stable")
-            array, places = keys[order], places[order]
-            low = np.searchsorted(array, whole)
-            high = np.searchsorted(array, np.char.add(whole, b"\xff"))
-            count = high - low
-            if not count.any():
-                continue
-            window = np.repeat(np.arange(len(whole)), count)
-            hit = places[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
-            longest = self._longest(array, places, suffixes, m)
-            order = np.argsort(text[hit], kind="stable")
-            hit, window = hit[order], window[order]
-            docs, begin = np.unique(text[hit], return_index=True)
-            for d, a, b in zip(docs, begin, np.append(begin[1:], len(hit))):
-                here = hit[a:b] - first[d]
-                items = np.unique(np.concatenate([owner[bounds[w]:bounds[w + 1]] for w in np.unique(window[a:b])]))
-                f = found[d]
-                f[1], f[2] = (x.tolist() for x in merged(np.append(f[1], here).astype(np.int64),
-                                                         np.append(f[2], here + m).astype(np.int64)))
-                f[3] = sorted({*f[3], *self.names[items].tolist()})
-                f[4] = max(f[4], int(longest[hit[a:b]].max()))
+            for i in range(0, len(places), SORTED):
+                for d, hits, windows, longest in self._found(ranks, places[i:i + SORTED], m, text):
+                    here, f = hits - first[d], found[d]
+                    items = np.unique(np.concatenate([owner[bounds[w]:bounds[w + 1]] for w in np.unique(windows)]))
+                    f[1], f[2] = (x.tolist() for x in merged(np.append(f[1], here).astype(np.int64),
+                                                             np.append(f[2], here + m).astype(np.int64)))
+                    f[3] = sorted({*f[3], *self.names[items].tolist()})
+                    f[4] = max(f[4], longest)
+        for d, f in enumerate(found):
+            if f[4] == DEPTH:
+                ends = np.append(self.begins[1:], len(self.ranks))
+                mine = np.concatenate([self.ranks[self.begins[i]:ends[i]]
+                                       for i in np.flatnonzero(np.isin(self.names, f[3]))])
+                f[4] = _longest_common(ranks[first[d]:first[d] + f[0]], mine, DEPTH)
         return found
 
+    def _found(self, ranks: np.ndarray, places: np.ndarray, m: int, text: np.ndarray) -> Iterator[tuple]:
+        """For each text with hits among some places: its number, the hits, their windows and the longest match."""
+        whole, _, _, suffixes = self.windows[m]
+        keys = _keys(ranks, places, DEPTH if m == WINDOW else m)
+        order = np.argsort(keys, kind="stable")
+        array, places = keys[order], places[order]
+        low = np.searchsorted(array, whole)
+        count = np.searchsorted(array, np.char.add(whole, b"\xff")) - low
+        if not count.any():
+            return
+        window = np.repeat(np.arange(len(whole)), count)
+        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+        order = np.argsort(text[places[at]], kind="stable")
+        at, window = at[order], window[order]
+        hit, longest = places[at], self._longest(array[at], suffixes)
+        docs, begin = np.unique(text[hit], return_index=True)
+        for d, a, b in zip(docs, begin, np.append(begin[1:], len(hit))):
+            yield d, hit[a:b], window[a:b], int(longest[a:b].max())
+
     @staticmethod
-    def _longest(array: np.ndarray, places: np.ndarray, suffixes: np.ndarray, m: int) -> np.ndarray:
-        """Longest match with any test suffix, by word position: it is with a neighbour in sorted order."""
-        width = array.dtype.itemsize
+    def _longest(keys: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """Longest match of each key with any test suffix: it is with a neighbour in sorted order."""
         rows = lambda x: np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1, 4)
-        at = np.searchsorted(suffixes, array)
-        best = np.zeros(len(array), np.int64)
+        at = np.searchsorted(suffixes, keys)
+        best = np.zeros(len(keys), np.int64)
         for side in (np.maximum(at - 1, 0), np.minimum(at, len(suffixes) - 1)):
-            a, b = rows(array), rows(suffixes[side].astype(f"S{width}"))
+            a, b = rows(keys), rows(suffixes[side].astype(keys.dtype))
             same = (a == b).all(axis=2) & (a != 0).any(axis=2)
             best = np.maximum(best, np.cumprod(same, axis=1).sum(axis=1))
-        out = np.zeros(int(places.max()) + 1, np.int64)
-        out[places] = best
-        return out
+        return best
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text") -> DataFrame:
