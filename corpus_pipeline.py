@@ -15,31 +15,25 @@ from merchscope.llm.bpe import count, encode_and_decode
 from merchscope.llm.decontamination import without_passages
 from merchscope.llm.exact_dedup import exact_groups
 from merchscope.llm.near_dedup import near_groups
-from merchscope.llm.quality import judge
+from merchscope.llm.quality import accepted
 from merchscope.llm.tables import stored, table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, in the order of doc_id."""
-    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
-    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "documents")
-
-
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that stay by decisions whose doc_id is the row's key."""
-    kept = decisions.where("kept").select(F.col("doc_id").alias("row"))
+def _kept(docs: DataFrame, decisions: DataFrame, row: str = "doc_id") -> DataFrame:
+    """The documents that stay, by decisions whose column ``row`` is the row's key."""
+    kept = decisions.where("kept").select(F.col(row).alias("row"))
     return docs.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are neither of low quality nor toxic."""
-    docs = _keyed(docs)
-    return _kept(docs, judge(docs, table(spark, folder, "labels"), key="row"))
+    """Documents that are neither of low quality nor toxic, each with a key of its own."""
+    return accepted(docs, table(spark, folder, "labels")).withColumn("row", F.monotonically_increasing_id())
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest doc_id."""
-    return _kept(docs, exact_groups(docs, doc_id="row", keep="largest"))
+    both = docs.select(F.struct("doc_id", "row").alias("id"), "text")
+    return _kept(docs, exact_groups(both, doc_id="id", keep="largest"), "doc_id.row")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
