@@ -55,6 +55,14 @@ def text_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A 128-bit digest of all columns of a document: only rows that are equal throughout share it."""
+    text = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c.lower() != "text"]
+    rest = F.to_json(F.struct(F.isnull("text").alias("none"), *others))
+    return F.unhex(F.md5(F.concat(text, rest).cast("binary")))
+
+
 def _assign(sizes: DataFrame, shards: int, large_first: bool) -> DataFrame:
     """Replace column ``shard`` of the documents' sizes by the shard that the flow gives each."""
     old = sizes.groupBy("shard").agg(F.sum("size"), F.count(F.lit(1))).collect()  # a row per shard
@@ -65,7 +73,7 @@ def _assign(sizes: DataFrame, shards: int, large_first: bool) -> DataFrame:
         stretches.append((name, start, start + n, str(j)))
         ends[name] = start + n
     blocks = _blocks(sum(r[2] for r in old))
-    block = F.pmod(F.col("row"), F.lit(blocks))
+    block = _block(blocks)
     if large_first:
         block = block - F.floor(F.log2(F.col("size").cast("double")) * 4) * blocks
     placed = running_totals(sizes, ["shard"], block, [F.col("row"), F.col("doc_id")], {"ahead": F.col("size")})
@@ -82,33 +90,56 @@ def _blocks(rows: int) -> int:
     return max(16, int(rows ** 0.5))
 
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("row"), F.lit(blocks))
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFrame:
     """Assign every document to one of ``shards`` shards of nearly equal bytes.
 
-    Columns: doc_id, row (a hash of doc_id and text), size, old_shard, shard
-    and slot, the document's gapless place in its shard.  Null old shards count
-    as one.  A first flow cuts between documents, which leaves shards unequal
+    Columns: doc_id, row (see :func:`row_key`), size, old_shard, shard and
+    slot, the document's gapless place in its shard.  Null old shards count as
+    one.  The driver holds a row per old shard, such as a file of the table.  A first flow cuts between documents, which leaves shards unequal
     by about a document.  A second flow over its result takes from the smallest
     documents of each shard and evens that out.
     """
     old = F.coalesce(old_shard.cast("string"), F.lit(""))
-    rows = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
+    rows = stored(docs.select("doc_id", row_key(docs).alias("row"),
                               text_bytes(F.col("text")).alias("size"), old.alias("old_shard"), old.alias("shard")),
                   "sizes")
     first = stored(_assign(rows, shards, large_first=False), "first-shards")
     even = stored(_assign(first, shards, large_first=True), "even-shards")
-    placed = running_totals(even, ["shard"], F.pmod(F.col("row"), F.lit(_blocks(rows.count()))),
+    placed = running_totals(even, ["shard"], _block(_blocks(rows.count())),
                             [F.col("row"), F.col("doc_id")], {"slot": F.lit(1)})
     return placed.select("doc_id", "row", "size", "old_shard", F.col("shard").cast("int").alias("shard"),
                          F.col("slot").cast("long").alias("slot"))
 
 
+def place_names(docs: DataFrame) -> tuple[str, str]:
+    """Columns of the written files for shard and slot: with a leading underscore where the table has such names."""
+    taken = {c.lower() for c in docs.columns}
+    names = []
+    for name in ("shard", "slot"):
+        while name in taken:
+            name = "_" + name
+        names.append(name)
+    return names[0], names[1]
+
+
+def _placed_rows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Whole documents with shard and slot.  Rows that are equal throughout are told apart by their places alone."""
+    shard, slot = place_names(docs)
+    one = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("row")).dropDuplicates(["row"])
+    return one.join(places.select("row", F.col("shard").alias("to"), F.col("slot").alias("at")), "row").select(
+        "doc.*", F.col("at").alias(slot), F.col("to").alias(shard))
+
+
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
-    """Write the shards whose documents changed to ``path``, as folders shard=0 and so on.
+    """Write the shards whose documents changed to ``path``, as folders shard=0 and so on, and return their numbers.
 
-    Returns their numbers.  A shard that holds just what one old shard held is
-    not written: its old file still serves.  Rows that are equal in doc_id and
-    text must hold equal values in all columns, as each place takes one of them.
+    The files hold all columns of the documents and their slot (see
+    :func:`place_names`).  A shard that holds just what one old shard held is
+    not written: its old file still serves.
     """
     parts = placed.select("old_shard", "shard").distinct().collect()  # a row per flow
     sources, targets = {}, {}
@@ -116,24 +147,27 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> list[int]:
         sources.setdefault(new, set()).add(old)
         targets.setdefault(old, set()).add(new)
     changed = sorted(n for n, olds in sources.items() if len(olds) > 1 or len(targets[next(iter(olds))]) > 1)
-    unique = docs.withColumn("_row", F.xxhash64("doc_id", "text")).dropDuplicates(["_row"])
-    places = placed.where(F.col("shard").isin(changed)).select(F.col("row").alias("_row"), "shard", "slot")
-    unique.join(places, "_row").drop("_row").write.partitionBy("shard").parquet(path)
+    places = placed.where(F.col("shard").isin(changed))
+    _placed_rows(docs, places).write.partitionBy(place_names(docs)[0]).parquet(path)
     return changed
 
 
 def shard_report(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFrame:
-    """Reshard, write the changed shards, and list every document from the file it lies in then."""
+    """Reshard, write the changed shards, and list every document from the file it lies in then.
+
+    A null text counts as an empty one, repeated rows each get a place, and an
+    empty table gives no rows.
+    """
     placed = stored(reshard(docs, old_shard, shards), "shards")
     path = run_dir(docs.sparkSession, "sharded")
-    texts = docs.select("doc_id", "text")
-    changed = write_shards(texts, placed, path)
-    columns = ["doc_id", "text", "shard", "slot"]
-    out = placed.sparkSession.read.schema("doc_id long, text string, slot long, shard int").parquet(path)
+    changed = write_shards(docs, placed, path)
+    shard, slot = place_names(docs)
+    columns = ["doc_id", "text", F.col(shard).cast("int").alias("shard"), F.col(slot).alias("slot")]
+    schema = docs.select("doc_id", "text").schema.add(slot, "long").add(shard, "integer")
+    out = placed.sparkSession.read.schema(schema).parquet(path).select(columns)
     if len(changed) < shards:
-        stay = placed.where(~F.col("shard").isin(changed)).select("row", "shard", "slot")
-        same = texts.withColumn("row", F.xxhash64("doc_id", "text")).dropDuplicates(["row"]).join(stay, "row")
-        out = out.select(columns).union(same.select(columns))
+        same = placed.where(~F.col("shard").isin(changed))
+        out = out.union(_placed_rows(docs, same).select(columns))
     return out.select("doc_id", text_bytes(F.col("text")).alias("size"),
                       F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
