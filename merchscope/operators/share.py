@@ -31,3 +31,34 @@ def market_share(weights: DataFrame, weight: str | Column, every: str, horizon:
     per_tick = Window.partitionBy(*within, "timestamp")
     return snaps.select(_M, share(F.col("_weight"), F.sum("_weight").over(per_tick)).alias("marketshare"),
                         "timestamp")
+
+
+def market_lead(weights: DataFrame, weight: str | Column, every: str = "1 minute") -> DataFrame:
+    """Who had the largest all-time total, from when until when, and by how much.
+
+    One row per longest run of ticks with the same leader: merchant_id,
+    lead_from, lead_to, total (the leader's at lead_to) and ahead (total minus
+    the largest of any other merchant there, null without one).  Among equals
+    the least merchant_id leads.
+
+    Totals of all merchants at all ticks are reduced to a row per tick before
+    they are shuffled.  Only rows per tick are joined as broadcasts and ordered
+    in one task: half a million a year for ticks of a minute, whatever the
+    number of merchants and sales.
+    """
+    w = weights.select(_M, "timestamp", (F.col(weight) if isinstance(weight, str) else weight).alias("_weight"))
+    snaps = cumulative_snapshots(w, "_weight", every)
+    # numbers are reduced without sorting the rows, names are not, so leaders are named among the largest totals only
+    largest = snaps.groupBy("timestamp").agg(F.max("_weight").alias("total"))
+    leaders = (snaps.join(F.broadcast(largest), "timestamp").where("_weight = total")
+               .groupBy("timestamp", "total").agg(F.min(_M).alias(_M)))
+    line = Window.orderBy("timestamp")
+    taken = leaders.withColumn("_new", F.coalesce(F.lag(_M).over(line) != F.col(_M), F.lit(True)).cast("int"))
+    runs = taken.withColumn("_run", F.sum("_new").over(line)).groupBy("_run", _M).agg(
+        F.min("timestamp").alias("lead_from"), F.max("timestamp").alias("lead_to"),
+        F.max_by("total", "timestamp").alias("total"))
+    ends = runs.select(F.col(_M).alias("_leader"), F.col("lead_to").alias("timestamp"))
+    others = (snaps.join(F.broadcast(ends), "timestamp").where(F.col(_M) != F.col("_leader"))
+              .groupBy(F.col("timestamp").alias("lead_to")).agg(F.max("_weight").alias("_other")))
+    return runs.join(others, "lead_to", "left").select(
+        _M, "lead_from", "lead_to", "total", (F.col("total") - F.col("_other")).alias("ahead"))

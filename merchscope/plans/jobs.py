@@ -26,6 +26,8 @@ from pyspark.sql.types import DataType
 
 from merchscope.functions.time import MICROS_PER_SECOND, from_micros, interval_micros, slice_of
 from merchscope.operators import ledger as led
+from merchscope.operators.audit import daily_cost_audit, matched_costs, unmatched_costs
+from merchscope.operators.inventory import holding_cost_arrival_order
 from merchscope.operators.margin import realised_margin
 from merchscope.operators.share import market_share
 from merchscope.operators.timeline import DEFAULT_SLICE, EVENT_ORDER, merchant_timeline, timeline_events
@@ -284,6 +286,29 @@ def logs_from_messages(spark: SparkSession, messages_path: str, out_dir: str, on
     return LogPaths.in_dir(folder, MESSAGE_PLACE)
 
 
+# ------------------------------------------------------------------ audit of published costs
+
+def published_cost_audit_job(spark: SparkSession, messages_path: str, out_dir: str, on_error: str = "fail",
+                             slice_width: str = DEFAULT_SLICE) -> DataFrame:
+    """Find lost, repeated and wrong holding costs among those that a live service published to the topic log.
+
+    The costs are computed again from the sale, order and rate messages in the
+    order of their arrival, as a live service sees them; a message that the log
+    repeats counts once.  Writes ``unmatched`` (every published cost that was
+    not expected, and the reverse) and ``audit`` (numbers and sums per merchant
+    and day) under ``out_dir``; returns the latter.
+    """
+    decoded = os.path.join(out_dir, "decoded")
+    lg = logs_from_messages(spark, messages_path, decoded, on_error).read(spark)
+    once = [df.dropDuplicates(["seq"]) for df in (lg.sales, lg.orders, lg.rates)]
+    expected = holding_cost_arrival_order(*once, slice_width)
+    published = spark.read.parquet(os.path.join(decoded, INGEST_TABLES["holding_cost"])).dropDuplicates(
+        ["kafka_partition", "kafka_offset"])
+    matches = _write(matched_costs(published, expected), os.path.join(out_dir, "_matches"))
+    unmatched_costs(matches).write.mode("overwrite").parquet(os.path.join(out_dir, "unmatched"))
+    return _write(daily_cost_audit(matches), os.path.join(out_dir, "audit"))
+
+
 # ------------------------------------------------------------------ all outputs
 
 def full_backfill_job(spark: SparkSession, paths: LogPaths, out_dir: str, on_error: str = "fail",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from merchscope.functions.time import closing_tick, interval_micros
 from merchscope.operators import inventory as inv
 from merchscope.operators import ledger, margin, offers, reports, stock
-from merchscope.operators.share import market_share
+from merchscope.operators.share import market_lead, market_share
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
 from merchscope.schemas import PROFIT_SUM, REVENUE
 from merchscope.session import prepare
@@ -451,6 +451,13 @@ def message_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                     on_error="quarantine")
 
 
+def published_cost_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding costs published in the folder's message log against those its other messages imply, by merchant and day."""
+    from merchscope.plans import jobs
+    return jobs.published_cost_audit_job(spark, table_path(data_dir, TOPIC_MESSAGES),
+                                         _job_dir(spark, "published_cost_audit_job"), on_error="quarantine")
+
+
 # The instant at which the incremental jobs split the logs by arrival time.
 SPLIT_AT = "2025-11-17T00:00:00Z"
 
@@ -493,6 +500,13 @@ def merchant_skew_report(spark: SparkSession, data_dir: str, slice_width: str =
     return reports.merchant_skew_report(lg.sales, lg.orders, lg.rates, slice_width)
 
 
+def market_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led the market by all-time revenue, from when until when, and how far ahead at the end."""
+    lead = market_lead(revenue_rows(logs(spark, data_dir)), "revenue")
+    return lead.select("merchant_id", "lead_from", "lead_to", F.col("total").cast(REVENUE).alias("revenue"),
+                       F.col("ahead").cast(REVENUE).alias("ahead"))
+
+
 def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units each offer sold in the hour before and the hour after every change of its price."""
     return offers.price_change_effect(logs(spark, data_dir).sales)

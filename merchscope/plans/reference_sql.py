@@ -678,7 +678,21 @@ RUN_COMPARISON = "\nUNION ALL\n".join(
     f"SELECT TIMESTAMPTZ '{start}' AS run, * FROM ({_between(MERCHANT_SCOREBOARD, start, end)})"
     for start, end in zip(_RUNS, _RUNS[1:]))
 
+MARKET_LEAD_HISTORY = f"""WITH totals AS ({CUMULATIVE_REVENUE}),
+ranked AS (
+  SELECT *, row_number() OVER w AS place, revenue - lead(revenue) OVER w AS ahead
+  FROM totals WINDOW w AS (PARTITION BY "timestamp" ORDER BY revenue DESC, merchant_id)
+),
+leaders AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp") - row_number() OVER (PARTITION BY merchant_id ORDER BY "timestamp") AS run
+  FROM ranked WHERE place = 1
+)
+SELECT merchant_id, min("timestamp") AS lead_from, max("timestamp") AS lead_to, arg_max(revenue, "timestamp") AS revenue,
+  arg_max(CAST(ahead AS DECIMAL(38,6)), "timestamp") AS ahead
+FROM leaders GROUP BY merchant_id, run"""
+
 BY_QUERY |= {
+    "market_lead_history": MARKET_LEAD_HISTORY,
     "run_comparison_job": RUN_COMPARISON,
     "statement_history_job": STATEMENT_HISTORY,
     "realised_margin_job": REALISED_MARGIN,
