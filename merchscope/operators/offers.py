@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchscope.functions.time import interval_micros, slice_of
+from merchscope.functions.time import interval_micros, slice_of, utc_day
 from merchscope.operators.ledger import successful_sales
 from merchscope.operators.running import with_earlier
+from merchscope.schemas import REVENUE
 
 
 def price_change_effect(sales: DataFrame, around: str = "1 hour", slice_width: str = "10 minutes") -> DataFrame:
@@ -46,3 +47,34 @@ def price_change_effect(sales: DataFrame, around: str = "1 hour", slice_width: s
         F.sum(F.col("after") * F.col("total")).alias("units_after")).select(
         "offer_id", "change.seq", "change.timestamp", "change.old_price", F.col("change.price").alias("new_price"),
         "units_before", "units_after")
+
+
+def price_elasticity(sales: DataFrame) -> DataFrame:
+    """How strongly a merchant's unit sales respond to its prices: the percentage more for a price of one percent more.
+
+    Each day of an offer is one observation of its units and its mean price.
+    The logarithm of the units is fitted to that of the price with one slope per
+    merchant and a level of its own for every offer, so that popular and
+    expensive offers are compared with themselves only.  Days without units or
+    at no price say nothing about this and are left out.  Returns merchant_id,
+    offer_days (the number of observations) and elasticity, which is null if no
+    offer ever had two different mean prices.
+
+    The slope needs only each offer's sums of squares and products around its
+    means, so observations are added up where they are and never meet in one task.
+    """
+    offer = ["merchant_id", "offer_id"]
+    days = successful_sales(sales).groupBy(*offer, utc_day("timestamp").alias("day")).agg(
+        F.sum(F.col("amount").cast("long")).alias("units"),
+        F.sum((F.col("amount") * F.col("price")).cast(REVENUE)).cast(REVENUE).alias("revenue"))
+    seen = days.where("units > 0").select(*offer, "units", F.round(F.col("revenue") / F.col("units"), 6).alias("price"))
+    x, y = F.log("price"), F.log("units")
+    per_offer = seen.where("price > 0").groupBy(*offer).agg(
+        F.count(F.lit(1)).alias("n"), (F.min("price") < F.max("price")).alias("varies"),
+        F.covar_pop(x, y).alias("xy"), F.var_pop(x).alias("xx"))
+
+    def total(of: str) -> F.Column:
+        return F.sum(F.when(F.col("varies"), F.col("n") * F.col(of)))
+
+    return per_offer.groupBy("merchant_id").agg(F.sum("n").alias("offer_days"),
+                                                F.round(total("xy") / total("xx"), 6).alias("elasticity"))

@@ -512,6 +512,11 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.price_change_effect(logs(spark, data_dir).sales)
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each merchant's unit sales respond to its prices, over all its offers."""
+    return offers.price_elasticity(logs(spark, data_dir).sales)
+
+
 def lost_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed purchases by merchant and answer: their worth, and how many the stock could not have served."""
     lg = logs(spark, data_dir)

@@ -691,7 +691,25 @@ SELECT merchant_id, min("timestamp") AS lead_from, max("timestamp") AS lead_to,
   arg_max(CAST(ahead AS DECIMAL(38,6)), "timestamp") AS ahead
 FROM leaders GROUP BY merchant_id, run"""
 
+PRICE_ELASTICITY = f"""{LOGS},
+days AS (
+  SELECT merchant_id, offer_id, epoch_us("timestamp") // 86400000000 AS d, CAST(sum(amount) AS HUGEINT) AS units,
+    CAST(sum(amount * price) * 1000000 AS HUGEINT) AS micros
+  FROM ok_sales GROUP BY ALL
+),
+seen AS (
+  SELECT merchant_id, offer_id, units, (2 * micros + units) // (2 * units) AS price FROM days WHERE units > 0 AND micros > 0
+),
+around AS (
+  SELECT merchant_id, ln(price) - avg(ln(price)) OVER o AS x, ln(units) - avg(ln(units)) OVER o AS y,
+    min(price) OVER o < max(price) OVER o AS varies
+  FROM seen WHERE price > 0 WINDOW o AS (PARTITION BY merchant_id, offer_id)
+)
+SELECT merchant_id, count(*) AS offer_days, round(sum(x * y) FILTER (varies) / sum(x * x) FILTER (varies), 6) AS elasticity
+FROM around GROUP BY merchant_id"""
+
 BY_QUERY |= {
+    "price_elasticity": PRICE_ELASTICITY,
     "market_lead_history": MARKET_LEAD_HISTORY,
     "run_comparison_job": RUN_COMPARISON,
     "statement_history_job": STATEMENT_HISTORY,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from merchscope.operators.margin import realised_margin
-from merchscope.operators.offers import price_change_effect
+from merchscope.operators.offers import price_change_effect, price_elasticity
 from merchscope.operators.reports import lost_sales_report, replay_impact_report
 from merchscope.plans import jobs
 from merchscope.plans import queries as q
@@ -61,3 +61,13 @@ def test_logs_without_copies_have_no_excess(spark, data_root):
     once = [df.dropDuplicates(["seq"]) for df in (lg.sales, lg.orders, lg.rates)]
     rows = replay_impact_report(*once).collect()
     assert rows and all(not any(r[1:]) for r in rows)
+
+
+def test_elasticity_compares_offers_with_themselves(spark):
+    day = 86_400
+    # halving the price doubles the units of both offers, though the dearer one sells more; N never changes its price
+    sales = [sale("M", 0, 1, 8, seq=1, offer=1), sale("M", day, 2, 4, seq=2, offer=1), sale("M", 0, 100, 80, seq=3, offer=2),
+             sale("M", day, 150, 40, seq=4, offer=2), sale("M", day + 9, 50, 40, seq=5, offer=2), sale("M", day, 9, 0, seq=6, offer=3),
+             sale("M", 0, 0, 5, seq=7, offer=4), sale("N", 0, 3, 5, seq=8, offer=5), sale("N", day, 4, 5, seq=9, offer=5),
+             sale("O", 0, 3, 5, code=409, seq=10, offer=6)]
+    assert sorted(map(tuple, price_elasticity(logs_of(spark, sales).sales).collect())) == [("M", 4, -1.0), ("N", 2, None)]
