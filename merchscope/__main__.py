@@ -46,7 +46,7 @@ def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="merchscope", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job", choices=["holding-cost", "sliding", "cumulative", "market-share", "ingest", "backfill",
-                                   "export", "margin", "message-metrics", "cost-audit", "text-ingest", "nightly", "stream"])
+                                   "export", "margin", "message-metrics", "repair", "cost-audit", "text-ingest", "nightly", "stream"])
     p.add_argument("--logs", help="folder with the three log tables")
     p.add_argument("--sales")
     p.add_argument("--orders")
@@ -94,6 +94,8 @@ def main(argv=None) -> None:
         jobs.realised_margin_job(spark, _paths(spark, a), a.out, a.on_error, s)
     elif a.job == "message-metrics":
         jobs.message_metrics_job(spark, a.messages, a.out, a.on_error, s)
+    elif a.job == "repair":
+        jobs.message_repair_job(spark, a.messages, a.out)
     elif a.job == "cost-audit":
         jobs.published_cost_audit_job(spark, a.messages, a.out, a.on_error, a.slice)
     elif a.job == "text-ingest":

@@ -45,6 +45,7 @@ from merchscope.sources.logs import (
     check_or_quarantine,
     read_log,
 )
+from merchscope.sources.repair import repair
 
 _M = "merchant_id"
 
@@ -286,6 +287,28 @@ def logs_from_messages(spark: SparkSession, messages_path: str, out_dir: str, on
     return LogPaths.in_dir(folder, MESSAGE_PLACE)
 
 
+def message_repair_job(spark: SparkSession, messages_path: str, out_dir: str) -> DataFrame:
+    """Decode the raw topic log, mending messages whose meaning is clear, and return every message that was bad.
+
+    Writes the tables of :func:`log_ingest_job` and adds the mended messages to
+    them; the quarantine keeps those that stay bad, whole and with their reason.
+    The tables are written anew before anything is added, so a second run, also
+    one after a failure, adds no message twice.
+    """
+    log_ingest_job(spark, messages_path, out_dir, "quarantine")
+    quarantine = os.path.join(out_dir, "quarantine")
+    bad = _write(repair(spark.read.parquet(quarantine)), os.path.join(out_dir, "_repairs"))
+    for topic, table in INGEST_TABLES.items():
+        fields = [name for name, _ in msg.INPUT_TOPICS[topic]]
+        (bad.where((F.col("topic") == topic) & F.col("repaired").isNotNull()).select(*fields, "kafka_partition", "kafka_offset")
+         .write.mode("append").parquet(os.path.join(out_dir, table)))
+    (bad.where("repaired IS NULL").select("topic", "kafka_partition", "kafka_offset", "value", "reason")
+     .write.mode("overwrite").parquet(quarantine))
+    valid = F.col("repaired").isNotNull()
+    return bad.select("topic", "kafka_partition", "kafka_offset", "reason", "repaired",
+                      F.when(valid, F.col(_M)).alias(_M), F.when(valid, F.col("timestamp")).alias("timestamp"))
+
+
 # ------------------------------------------------------------------ audit of published costs
 
 def published_cost_audit_job(spark: SparkSession, messages_path: str, out_dir: str, on_error: str = "fail",

@@ -451,6 +451,12 @@ def message_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                     on_error="quarantine")
 
 
+def message_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad message of the folder's message log, with its mended form where its meaning is clear."""
+    from merchscope.plans import jobs
+    return jobs.message_repair_job(spark, table_path(data_dir, TOPIC_MESSAGES), _job_dir(spark, "message_repair_job"))
+
+
 def published_cost_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding costs published in the folder's message log against those its other messages imply, by merchant and day."""
     from merchscope.plans import jobs
