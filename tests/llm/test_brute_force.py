@@ -86,3 +86,15 @@ def test_near_duplicates_match_brute_force(spark):
     want = _classes(texts)
     assert 60 < len(set(want)) < len(texts) - 60
     assert [got[i] for i in range(len(texts))] == want
+
+
+def test_document_frequencies_do_not_depend_on_partitions(spark):
+    texts = [" ".join([*(f"common{j}" for j in range(9 if i % 3 else 6)), *(f"own{i}x{j}" for j in range(9))]) for i in range(90)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    # in 60 documents, the five shingles of the first nine words; in all 90, the two of the first six
+    want = sorted([math.log(60 / 90)] * 3 + [0.0] * 2, reverse=True)
+    for pieces in (1, 45):
+        weights = near_dedup.Weights(docs.repartition(pieces))
+        least = near_dedup.LEAST_WEIGHT
+        rarity = sorted(((weights.factors[:-1] - least) / (1 - least) * math.log(near_dedup.FREQUENT)).tolist(), reverse=True)
+        assert np.allclose(rarity, want, atol=1e-4)
