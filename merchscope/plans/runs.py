@@ -87,10 +87,11 @@ def run_comparison_job(spark: SparkSession, paths: LogPaths, out_dir: str, start
         write(snapshots.withColumn(value, F.col(value).cast(kind)), name)
     sold = led.successful_sales(logs.sales).select(_M, "timestamp", F.col("amount").cast("long").alias("Amount"),
                                                    (F.col("amount") * F.col("price")).cast(REVENUE).alias("Revenue"))
+    everyone = F.struct(F.col(_RUN).alias("run"), F.lit("").alias(_M))  # of a run
     for suffix, tick in settings.share_cadences.items():
         last = _last_ticks(revenue, tick)
         for weight in ("Amount", "Revenue"):
-            write(market_share(sold, weight, tick, last, within=(_RUN,)), f"cumulative{weight}BasedMarketshare{suffix}")
+            write(market_share(sold, weight, tick, last, everyone), f"cumulative{weight}BasedMarketshare{suffix}")
 
     standings = write(merchant_totals(logs.sales, logs.orders, costs), "totals")
     totals = standings.groupBy("run").agg(F.sum("units_sold").alias("all_units"), F.sum("revenue").alias("all_revenue"))
