@@ -1,10 +1,12 @@
-"""Sliding sums against plain Python, with gaps, nulls and negative values, and messages read back from a topic."""
+"""Sliding sums against plain Python, with gaps, nulls and negative values, and what outputs take to shuffle and store."""
 
+import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from merchscope.operators.windows import sliding_sum
+from merchscope.operators.windows import cumulative_snapshots, sliding_sum
+from merchscope.session import prepare
 from merchscope.sources.folders import TopicFolders
 
 START = datetime(2025, 11, 3, tzinfo=timezone.utc)
@@ -27,3 +29,16 @@ def test_sliding_sums_and_their_messages(spark, scratch):
     topics = TopicFolders(scratch)
     topics.publish("revenuePerMinute", sums.where("revenue IS NOT NULL"), 0)
     assert topics.read(spark, "revenuePerMinute").count() == sum(v is not None for _, v, _ in want)
+
+
+def test_repeated_totals_take_little_space(spark, scratch):
+    prepare(spark)
+    rows = spark.createDataFrame([(m, START + timedelta(days=d), d + 1) for m in "abcd" for d in (0, 9, 20)],
+                                 "merchant_id string, timestamp timestamp, revenue int")
+    rows = rows.withColumn("revenue", F.col("revenue").cast("decimal(38,6)"))
+    snapshots = cumulative_snapshots(rows, "revenue", "1 minute")
+    snapshots.write.parquet(f"{scratch}/totals")
+    size = sum(os.path.getsize(f"{scratch}/totals/{f}") for f in os.listdir(f"{scratch}/totals") if f.endswith(".parquet"))
+    written = spark.read.parquet(f"{scratch}/totals")
+    assert size < written.count() / 2  # bytes
+    assert written.exceptAll(snapshots).isEmpty() and snapshots.exceptAll(written).isEmpty()
