@@ -48,10 +48,10 @@ def window_sums(panes: DataFrame, k: int, key: str = _M, after: int | None = Non
     """Sum of ``_v`` over every window of ``k`` panes that holds one: (key, _end, _v), with _end in panes.
 
     A pane's sum comes in at its first window and goes out after its last, and
-    between two such changes all windows have the same sum.  So only two rows
-    per pane are shuffled and sorted, and the windows are made last.  Windows
-    that end at or before ``after``, or beyond ``through``, are left out.  Sums
-    are exact for whole and decimal numbers.
+    between two such changes all windows have the same sum.  So only the panes are
+    shuffled, the two changes of each are made and sorted where they arrive, and
+    the windows are made last.  Windows that end at or before ``after``, or beyond
+    ``through``, are left out.  Sums are exact for whole and decimal numbers.
     """
     filled = F.col("_v").isNotNull().cast("int")
     change = F.explode(F.array(
@@ -60,7 +60,7 @@ def window_sums(panes: DataFrame, k: int, key: str = _M, after: int | None = Non
                  (-filled).alias("filled"))))
     line = Window.partitionBy(key).orderBy("_c.end")
     upto = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = panes.select(key, change.alias("_c")).select(
+    running = panes.repartition(key).select(key, change.alias("_c")).select(
         key, F.col("_c.end").alias("_from"), (F.lead("_c.end").over(line) - 1).alias("_to"),
         F.sum("_c.v").over(upto).alias("_v"), F.sum("_c.panes").over(upto).alias("_panes"),
         F.sum("_c.filled").over(upto).alias("_filled"))

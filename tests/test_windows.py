@@ -31,6 +31,12 @@ def test_sliding_sums_and_their_messages(spark, scratch):
     assert topics.read(spark, "revenuePerMinute").count() == sum(v is not None for _, v, _ in want)
 
 
+def test_panes_are_shuffled_before_they_are_expanded(spark):
+    rows = spark.range(100).selectExpr("'a' AS merchant_id", "timestamp_seconds(id * 7) AS timestamp", "id AS revenue")
+    plan = sliding_sum(rows, "revenue", "1 minute", "10 seconds")._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Exchange")[0].count("Generate") == 2  # changes and windows
+
+
 def test_repeated_totals_take_little_space(spark, scratch):
     prepare(spark)
     rows = spark.createDataFrame([(m, START + timedelta(days=d), d + 1) for m in "abcd" for d in (0, 9, 20)],
