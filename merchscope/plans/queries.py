@@ -500,7 +500,7 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.rate_change_impact(lg.sales, lg.orders, lg.rates)
 
 
-def merchant_skew_report(spark: SparkSession, data_dir: str, slice_width: str = inv.DEFAULT_SLICE) -> DataFrame:
+def merchant_skew_report(spark: SparkSession, data_dir: str, slice_width: str = "10 seconds") -> DataFrame:
     """Per merchant: timeline events by kind, share of all events, occupied slices and busiest slice."""
     lg = logs(spark, data_dir)
     return reports.merchant_skew_report(lg.sales, lg.orders, lg.rates, slice_width)

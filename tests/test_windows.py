@@ -5,6 +5,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from merchscope.functions.time import interval_micros, slice_of
+from merchscope.operators.timeline import DEFAULT_SLICE
 from merchscope.operators.windows import cumulative_snapshots, sliding_sum
 from merchscope.session import prepare
 from merchscope.sources.folders import TopicFolders
@@ -48,3 +50,8 @@ def test_repeated_totals_take_little_space(spark, scratch):
     written = spark.read.parquet(f"{scratch}/totals")
     assert size < written.count() / 2  # bytes
     assert written.exceptAll(snapshots).isEmpty() and snapshots.exceptAll(written).isEmpty()
+
+
+def test_slices_of_the_timeline_are_far_fewer_than_events(spark):
+    events = spark.range(288).select(F.timestamp_seconds(F.col("id") * 300).alias("timestamp"))
+    assert events.select(slice_of("timestamp", interval_micros(DEFAULT_SLICE))).distinct().count() <= 288 / 10
