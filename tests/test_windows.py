@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from merchscope.functions.time import interval_micros, slice_of
@@ -65,6 +66,20 @@ def test_results_of_batch_queries_take_little_space(spark, scratch):
     assert size < spark.read.parquet(f"{scratch}/windows").count()  # bytes; 200 sales are in 60 windows each
 
 
+def test_batch_queries_store_timestamps_as_numbers(spark, scratch):
+    logs = logs_of(spark, [sale("A", 60 * minute, 1, minute + 1, seq=minute) for minute in range(20)])
+    for name, log in (("sale_log", logs.sales), ("restock_log", logs.orders), ("rate_log", logs.rates)):
+        log.write.parquet(f"{scratch}/{name}.parquet")
+    spark.conf.unset("spark.sql.parquet.outputTimestampType")
+    shares = q.revenue_share_minutely(spark, scratch)
+    shares.coalesce(1).write.parquet(f"{scratch}/shares")
+    file = next(f for f in os.listdir(f"{scratch}/shares") if f.endswith(".parquet"))
+    schema = parquet.ParquetFile(f"{scratch}/shares/{file}").schema
+    assert schema.column(schema.names.index("timestamp")).physical_type == "INT64"
+    written = spark.read.parquet(f"{scratch}/shares")
+    assert written.exceptAll(shares).isEmpty() and shares.exceptAll(written).isEmpty()
+
+
 def test_slices_of_the_timeline_are_far_fewer_than_events(spark):
     events = spark.range(288).select(F.timestamp_seconds(F.col("id") * 300).alias("timestamp"))
     assert events.select(slice_of("timestamp", interval_micros(DEFAULT_SLICE))).distinct().count() <= 288 / 10
