@@ -10,8 +10,12 @@ from merchscope.operators.ledger import successful_sales
 from merchscope.operators.running import with_earlier
 from merchscope.schemas import REVENUE
 
+#: Each slice of an offer's time is summarised in one row.  Most offers have few sales a day, so narrower slices
+#: would be nearly as many as the sales.
+DEFAULT_SLICE = "1 day"
 
-def price_change_effect(sales: DataFrame, around: str = "1 hour", slice_width: str = "10 minutes") -> DataFrame:
+
+def price_change_effect(sales: DataFrame, around: str = "1 hour", slice_width: str = DEFAULT_SLICE) -> DataFrame:
     """For every price change of an offer, the units it sold in the time before and after.
 
     An offer's successful sales are taken in the order of (timestamp, seq).  A

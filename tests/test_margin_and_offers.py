@@ -1,9 +1,12 @@
 """Realised margin, price changes, lost sales and replays on small invented markets."""
 
+import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from merchscope.functions.time import interval_micros, slice_of
 from merchscope.operators.margin import realised_margin
 from merchscope.operators.offers import price_change_effect, price_elasticity
 from merchscope.operators.reports import lost_sales_report, replay_impact_report
@@ -48,6 +51,12 @@ def test_price_changes_count_units_around_them(spark, slice_width):
     assert got == [(7, 2, at(3600), 10, 11, 1, 18), (7, 5, at(7200), 11, 9, 18, 16)]
 
 
+def test_slices_of_an_offer_are_far_fewer_than_its_sales(spark):
+    width = interval_micros(inspect.signature(price_change_effect).parameters["slice_width"].default)
+    sales = spark.range(120).select(F.timestamp_seconds(F.col("id") * 7200).alias("timestamp"))  # twelve a day
+    assert sales.select(slice_of("timestamp", width)).distinct().count() <= 120 / 10
+
+
 def test_failed_purchases_see_the_stock_just_before_them(spark):
     lg = logs_of(spark, orders=[order("M", 10, 5, 5, seq=1)],
                  sales=[sale("M", 5, 1, 2, code=409, seq=1), sale("M", 10, 5, 2, code=409, seq=2), sale("M", 10, 1, 2, seq=3),
